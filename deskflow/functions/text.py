@@ -23,9 +23,9 @@ PLACEHOLDER_VALUES = {
 
 # A template placeholder: '{{', one or more characters other than '}', '}}'.
 PLACEHOLDER_PATTERN = r"\{\{[^}]+\}\}"
-# A specific-looking case number: '#' and three or more digits.
-CASE_NUMBER_PATTERN = r"#\d{3,}"
-LEAK_PATTERN = "(?U)" + PLACEHOLDER_PATTERN + "|" + CASE_NUMBER_PATTERN
+# A specific-looking case number: '#' and three or more ASCII digits.
+CASE_NUMBER_PATTERN = r"#[0-9]{3,}"
+LEAK_PATTERN = PLACEHOLDER_PATTERN + "|" + CASE_NUMBER_PATTERN
 
 # Words for overlap measures: maximal runs of Unicode letters and digits.
 WORD_PATTERN = r"[\p{L}\p{Nd}]+"

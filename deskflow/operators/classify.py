@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskflow.functions.text import unicode_pattern
-from deskflow.operators.tables import insert_if_absent, latest_per_key
+from deskflow.operators.tables import insert_if_absent
 
 # Ordered rule tables (promotion rules, backlog themes) are parameters, not
 # data; they are read to the driver to build one ordered CASE expression, so
@@ -27,36 +27,20 @@ def closed_set_hints(captures: DataFrame, categories: DataFrame) -> DataFrame:
     return captures.join(allowed, "category_hint", "left_semi")
 
 
-def hint_labels(captures: DataFrame, categories: DataFrame,
-                label: Column | None = None) -> DataFrame:
-    """Per ticket, the hint of its newest qualifying capture.
-
-    ``label`` may replace the source hint by any Column (for instance a
-    model's prediction); the closed-set guard still applies to it.
-    """
-    src = captures.dropDuplicates(["snapshot_id"])
-    if label is not None:
-        src = src.withColumn("category_hint", label)
-    qualifying = closed_set_hints(src, categories)
-    newest = latest_per_key(qualifying, "inquiry_id",
-                            [F.col("captured_at").desc(), F.col("snapshot_id").desc()])
-    return newest.select("inquiry_id", F.col("category_hint").alias("category_id"))
-
-
-def classify_incremental(inquiries: DataFrame, captures: DataFrame, categories: DataFrame,
-                         classifications: DataFrame, as_of: datetime,
-                         label: Column | None = None) -> DataFrame:
+def classify_pending(summary: DataFrame, inquiries: DataFrame, classifications: DataFrame,
+                     as_of: datetime) -> DataFrame:
     """Classification rows to insert for canonical tickets still unclassified.
 
-    A ticket already classified keeps its label: the anti join runs before
-    labelling, so a costly labeller only sees new tickets.
+    ``summary`` is ``ticket_summary`` over the staged captures. A ticket that
+    is already classified keeps its label: the anti join runs first, so only
+    new tickets are labelled. Tickets without a qualifying hint get no row.
     """
     pending = inquiries.select("inquiry_id").join(
         classifications.select("inquiry_id"), "inquiry_id", "left_anti")
-    pending_captures = captures.join(pending, "inquiry_id", "left_semi")
-    labels = hint_labels(pending_captures, categories, label)
-    return labels.select("inquiry_id", "category_id",
-                         F.lit(as_of).cast("timestamp_ntz").alias("classified_at"))
+    return (summary.filter(F.col("hint_category_id").isNotNull())
+            .join(pending, "inquiry_id", "left_semi")
+            .select("inquiry_id", F.col("hint_category_id").alias("category_id"),
+                    F.lit(as_of).cast("timestamp_ntz").alias("classified_at")))
 
 
 def unclassified(inquiries: DataFrame, classifications: DataFrame) -> DataFrame:

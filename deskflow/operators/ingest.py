@@ -7,7 +7,7 @@ from its latest capture, and never replaces a ticket once loaded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskflow.operators.tables import insert_if_absent, latest_per_key
@@ -48,6 +48,39 @@ def new_captures(captures: DataFrame, staged: DataFrame) -> DataFrame:
     return insert_if_absent(staged, valid.dropDuplicates(["snapshot_id"]), ["snapshot_id"])
 
 
+def ticket_summary(captures: DataFrame, allowed: DataFrame, label: Column | None = None
+                   ) -> DataFrame:
+    """One row per exact inquiry_id: its canonical columns and its hint label.
+
+    The canonical columns come from the latest capture (latest captured_at,
+    then highest snapshot_id), ``opened_at`` being its captured_at.
+    ``hint_category_id`` is the hint of the newest capture whose hint is an
+    allowed category id exactly, NULL when no capture qualifies.
+
+    ``allowed`` holds one column ``category_id``; callers pass it broadcast
+    after checking its size. ``label`` may replace the source hint by any
+    Column (for instance a model's prediction); the closed-set check still
+    applies to it.
+
+    Both picks share one window, so the captures are shuffled once by ticket.
+    A ticket has a handful of captures, so no window group is large.
+    """
+    src = captures.dropDuplicates(["snapshot_id"])
+    if label is not None:
+        src = src.withColumn("category_hint", label)
+    ok = allowed.select(F.col("category_id").alias("_ok_id"))
+    tagged = src.join(ok, src["category_hint"] == ok["_ok_id"], "left")
+    w = Window.partitionBy("inquiry_id").orderBy(F.col("captured_at").desc(),
+                                                F.col("snapshot_id").desc())
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (tagged
+            .withColumn("_rn", F.row_number().over(w))
+            .withColumn("hint_category_id", F.first("_ok_id", ignorenulls=True).over(whole))
+            .filter(F.col("_rn") == 1)
+            .select("inquiry_id", "client_name", "topic_text", "agent_id",
+                    F.col("captured_at").alias("opened_at"), "hint_category_id"))
+
+
 def canonical_candidates(captures: DataFrame) -> DataFrame:
     """One row per exact inquiry_id from its latest capture.
 

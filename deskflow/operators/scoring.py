@@ -289,3 +289,53 @@ def instruction_alerts(cells: DataFrame, threshold: float = 60, min_agents: int
             .agg(F.count(F.lit(1)).alias("agent_count"),
                  F.sort_array(F.collect_list("agent_id")).alias("agents"))
             .filter(F.col("agent_count") >= min_agents))
+
+
+def scorecard_documents(agents: DataFrame, cells: DataFrame, accuracy: DataFrame,
+                        compliance: DataFrame, marks: DataFrame, examples: DataFrame
+                        ) -> DataFrame:
+    """One nested scorecard per roster agent.
+
+    Criteria come in weight order; accuracy and instruction list their
+    per-category figures (by category id) with the category's newest example
+    ticket ids. Every nested array is bounded by the category list.
+    """
+    ex = (examples.groupBy("category_id")
+          .agg(F.sort_array(F.collect_list(F.struct("rank", "inquiry_id"))).alias("_e"))
+          .select("category_id", F.col("_e.inquiry_id").alias("examples")))
+    no_examples = F.array().cast("array<string>")
+
+    def by_category(rows: DataFrame, pct: str, alias: str) -> DataFrame:
+        entry = F.struct("category_id", F.col(pct).cast("decimal(4,1)").alias("pct"),
+                         F.col("n").cast("long").alias("n"),
+                         F.coalesce("examples", no_examples).alias("examples"))
+        return (rows.join(ex, "category_id", "left").groupBy("agent_id")
+                .agg(F.sort_array(F.collect_list(entry)).alias(alias)))
+
+    acc_cat = by_category(cells, "accuracy_pct", "_acc_cat")
+    ins_cat = by_category(compliance.filter(F.col("category_id").isNotNull()), "pct", "_ins_cat")
+    ins_all = compliance.filter(F.col("category_id").isNull()).select(
+        "agent_id", F.col("pct").alias("_ins_pct"), F.col("n").alias("_ins_n"))
+    mark_wide = (_marks(marks).groupBy("agent_id").pivot("criterion", MARK_CRITERIA)
+                 .agg(F.first("pct")))
+    entry_type = "array<struct<category_id:string,pct:decimal(4,1),n:bigint,examples:array<string>>>"
+    empty_cats = F.array().cast(entry_type)
+
+    def criterion(name, pct, n, autofail, cats):
+        return F.struct(F.lit(name).alias("criterion"), pct.cast("decimal(4,1)").alias("pct"),
+                        n.cast("long").alias("n"), autofail.alias("autofail"),
+                        F.coalesce(cats, empty_cats).alias("by_category"))
+
+    base = (agents.select("agent_id", "name", "role")
+            .join(accuracy.select("agent_id", "accuracy", "total_n", "autofail",
+                                  "autofail_categories"), "agent_id", "left")
+            .join(acc_cat, "agent_id", "left").join(ins_cat, "agent_id", "left")
+            .join(ins_all, "agent_id", "left").join(mark_wide, "agent_id", "left"))
+    crit = [criterion("accuracy", F.col("accuracy"), F.col("total_n"), F.col("autofail"),
+                      F.col("_acc_cat")),
+            criterion("instruction", F.col("_ins_pct"), F.col("_ins_n"), F.lit(False),
+                      F.col("_ins_cat"))]
+    crit += [criterion(m, F.col(f"`{m}`"), F.col("total_n"), F.lit(False), F.lit(None))
+             for m in MARK_CRITERIA]
+    return base.select("agent_id", "name", "role", F.col("total_n").alias("sample_total"),
+                       "autofail_categories", F.array(*crit).alias("criteria"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,3 +67,66 @@ def latest_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
     from pyspark.sql import Window
     w = Window.partitionBy(key).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+
+
+# Largest dimension (in rows) that is broadcast to every task. Above it the
+# join falls back to a shuffle join, which scales with the data.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``.
+
+    The count runs one small job over the dimension, so the broadcast side has
+    a measured bound rather than an estimate.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
+# Consecutive order values per bucket of the two-level scan.
+SEQ_BUCKET = 1 << 20
+
+
+def _bucket(seq: Column, size: int) -> Column:
+    return ((seq - F.pmod(seq, F.lit(size))) / F.lit(size)).cast("long")
+
+
+def sequence_context(df: DataFrame, key: str, seq: str, value: str, base: DataFrame,
+                     base_value: str, bucket: int = SEQ_BUCKET) -> DataFrame:
+    """Add ``prev_value`` (the previous row's ``value`` in ``seq`` order within
+    ``key``, or the key's ``base_value`` for the first row) and ``ordinal``
+    (1-based position within ``key``).
+
+    Rows are windowed within (key, bucket of ``bucket`` consecutive seq
+    values), so a window group never exceeds ``bucket`` rows. A per-bucket
+    summary (last value, row count) is then scanned per key - it is smaller
+    than the data by the bucket size - to carry values across buckets.
+    ``seq`` must be unique within ``key``.
+    """
+    w_in = Window.partitionBy(key, "_bk").orderBy(seq)
+    d = (df.withColumn("_bk", _bucket(F.col(seq), bucket))
+         .withColumn("_prev", F.lag(value).over(w_in))
+         .withColumn("_rn", F.row_number().over(w_in)))
+    w_b = Window.partitionBy(key).orderBy("_bk")
+    summary = (d.groupBy(key, "_bk")
+               .agg(F.max_by(value, seq).alias("_last"), F.count(F.lit(1)).alias("_cnt"))
+               .select(key, "_bk", F.lag("_last").over(w_b).alias("_carry"),
+                       F.coalesce(F.sum("_cnt").over(w_b.rowsBetween(Window.unboundedPreceding, -1)),
+                                  F.lit(0)).alias("_before")))
+    out = (d.join(summary, [key, "_bk"], "inner")
+           .join(base.select(key, F.col(base_value).alias("_base")), key, "left"))
+    prev = F.when(F.col("_rn") == 1, F.coalesce("_carry", "_base")).otherwise(F.col("_prev"))
+    return (out.withColumn("prev_value", prev)
+            .withColumn("ordinal", F.col("_before") + F.col("_rn"))
+            .drop("_bk", "_prev", "_rn", "_carry", "_before", "_base"))
+
+
+def global_ordinal(df: DataFrame, order_col: str, bucket: int = SEQ_BUCKET) -> DataFrame:
+    """Add ``ordinal``: 1, 2, 3 ... in ascending ``order_col`` over the whole
+    table (values unique). Uses the two-level scan, so no single task sees
+    the whole table."""
+    keyed = df.withColumn("_all", F.lit(0))
+    base = keyed.limit(0).select("_all", F.lit(None).cast("int").alias("_none"))
+    return sequence_context(keyed.withColumn("_none", F.lit(None).cast("int")), "_all",
+                            order_col, "_none", base, "_none", bucket).drop(
+        "_all", "_none", "prev_value")

@@ -57,3 +57,33 @@ def work_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the work root for one run of a job."""
     return f"{work_root(spark)}/deskflow/{label}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Jobs whose tasks run Python code (Arrow-batched ``mapInPandas``) need it
+    on every executor; this zips the installed package and adds it with
+    ``addPyFile``, the same as ``spark-submit --py-files``.
+    """
+    import os
+    import zipfile
+
+    import deskflow
+
+    sc = spark.sparkContext
+    flag = "spark.deskflow.shipped"
+    if sc.getConf().get(flag, "") == sc.applicationId or \
+            spark.conf.get(flag, "") == sc.applicationId:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(deskflow.__file__))
+    out_dir = tempfile.mkdtemp(prefix="deskflow-pkg-")
+    archive = os.path.join(out_dir, "deskflow.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    spark.conf.set(flag, sc.applicationId)
