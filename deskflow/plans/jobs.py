@@ -415,3 +415,24 @@ def export_dashboard_files(spark, base_dir, out_root: str | None = None):
 
 def read_back_exports(spark, base_dir):
     return export_dashboard_files(spark, base_dir)
+
+
+# ---- text models --------------------------------------------------------------------
+
+def cluster_backlog_topics(spark, base_dir):
+    from deskflow.operators import topics
+    m = model(spark, base_dir)
+    remaining = m.backlog.join(
+        m.matches.filter(F.col("matched_category_id").isNull()), "inquiry_id", "left_semi")
+    return topics.cluster_backlog(remaining)
+
+
+def learned_topic_classifier(spark, base_dir):
+    """Backlog tickets labelled by a classifier trained on the corpus."""
+    from deskflow.operators import topics
+    m = model(spark, base_dir)
+    fitted = topics.train_topic_classifier(
+        topics.corpus_training_rows(m.clean_dialogs, m.seeded))
+    return (topics.predict_categories(fitted, m.backlog)
+            .select("inquiry_id", F.col("predicted_category_id").alias("category_id"),
+                    "confidence"))
