@@ -64,8 +64,10 @@ def ticket_summary(captures: DataFrame, allowed: DataFrame, label: Column | None
 
     Both picks share one window, so the captures are shuffled once by ticket.
     A ticket has a handful of captures, so no window group is large.
+    Redelivered captures are exact copies, so they tie in the window and
+    need no separate deduplication (and no second shuffle).
     """
-    src = captures.dropDuplicates(["snapshot_id"])
+    src = captures
     if label is not None:
         src = src.withColumn("category_hint", label)
     ok = allowed.select(F.col("category_id").alias("_ok_id"))

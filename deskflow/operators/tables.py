@@ -74,6 +74,19 @@ def latest_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
 BROADCAST_MAX_ROWS = 200_000
 
 
+def small_table(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """A dimension computed once and held as a local relation when it has at
+    most ``max_rows`` rows (the same bound as a broadcast), else ``df``.
+
+    Later plans then see a constant table: it is broadcast into joins and
+    not recomputed in every branch that uses it.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from deskflow.functions.text import matches_blocklist
 from deskflow.operators import classify, ingest, knowledge, profiles, scoring, taxonomy
-from deskflow.operators.tables import checked_broadcast
+from deskflow.operators.tables import checked_broadcast, small_table
 from deskflow.sources.tables import InputTables
 
 # Wall clock of a run, written into audit columns; an argument of every job
@@ -57,7 +57,7 @@ class DeskModel:
     @cached_property
     def seeded(self) -> DataFrame:
         """Categories of the corpus, before any promotion."""
-        return taxonomy.seed_taxonomy(self.inputs.dialogs, self.inputs.class_codes)
+        return small_table(taxonomy.seed_taxonomy(self.inputs.dialogs, self.inputs.class_codes))
 
     @cached_property
     def allowed(self) -> DataFrame:
@@ -67,7 +67,7 @@ class DeskModel:
     @cached_property
     def categories(self) -> DataFrame:
         """Seeded categories plus the promotion rules' categories."""
-        return checked_broadcast(taxonomy.with_rule_categories(self.seeded, self.inputs.rules))
+        return small_table(taxonomy.with_rule_categories(self.seeded, self.inputs.rules))
 
     @cached_property
     def routes(self) -> DataFrame:
