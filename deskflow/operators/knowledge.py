@@ -211,11 +211,11 @@ def review_state(enriched: DataFrame, valid: DataFrame, steps: DataFrame) -> Dat
                 .agg(F.max("seq").alias("_confirm_seq")))
     stmts = enriched.select("category_id", "source_type",
                             F.posexplode("statements").alias("pos", "st"))
+    # Changed text resets the verdicts of external articles only.
+    reset = F.when(F.col("source_type") == "external", F.col("_reset_seq"))
     verdict = (F.when(F.col("_confirm_seq").isNotNull()
-                      & (F.col("_reset_seq").isNull() | (F.col("_confirm_seq") > F.col("_reset_seq"))),
-                      F.lit("confirmed"))
-               .when(F.col("_reset_seq").isNotNull() & (F.col("source_type") == "external"),
-                     F.lit("unverified"))
+                      & (reset.isNull() | (F.col("_confirm_seq") > reset)), F.lit("confirmed"))
+               .when(reset.isNotNull(), F.lit("unverified"))
                .otherwise(F.col("st.verdict")))
     verdicts = (stmts.join(resets, "category_id", "left")
                 .join(confirms, ["category_id", "pos"], "left")
