@@ -172,12 +172,25 @@ def article_state(enriched: DataFrame, valid: DataFrame) -> DataFrame:
                     F.coalesce("events_applied", F.lit(0)).cast("long").alias("events_applied")))
 
 
+def history_entries(steps: DataFrame) -> DataFrame:
+    """Every restore and every publish that changed the text, with the text it
+    replaced (without positions)."""
+    return steps.filter((F.col("action") == "restore") | F.col("changed")).select(
+        "category_id", F.col("seq").alias("history_seq"), F.col("action").alias("kind"),
+        "actor", "ts", F.col("prev_value").alias("text"))
+
+
+def version_counts(enriched: DataFrame, steps: DataFrame) -> DataFrame:
+    """History rows per article, the baseline included."""
+    counts = history_entries(steps).groupBy("category_id").agg(F.count(F.lit(1)).alias("_n"))
+    return (enriched.select("category_id").join(counts, "category_id", "left")
+            .select("category_id", (F.coalesce("_n", F.lit(0)) + 1).cast("long").alias("versions")))
+
+
 def article_history(enriched: DataFrame, steps: DataFrame, bucket: int = SEQ_BUCKET
                     ) -> DataFrame:
     """Replaced versions, newest first, then one baseline row per article."""
-    entries = steps.filter((F.col("action") == "restore") | F.col("changed")).select(
-        "category_id", F.col("seq").alias("history_seq"), F.col("action").alias("kind"),
-        "actor", "ts", F.col("prev_value").alias("text"))
+    entries = history_entries(steps)
     ranked = sequence_context(entries.withColumn("_one", F.lit(1)), "category_id",
                               "history_seq", "_one", enriched.withColumn("_one", F.lit(1)),
                               "_one", bucket)

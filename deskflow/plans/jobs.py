@@ -254,7 +254,7 @@ def content_coverage(spark, base_dir):
 
 def kb_review_dashboard(spark, base_dir):
     m = model(spark, base_dir)
-    versions = m.article_history.groupBy("category_id").agg(F.count(F.lit(1)).alias("versions"))
+    versions = knowledge.version_counts(m.enriched, m.publish_steps)
     return (m.articles.select("category_id")
             .join(m.categories.select("category_id", "class_name", "category_name"),
                   "category_id", "inner")
@@ -271,7 +271,7 @@ def kb_review_dashboard(spark, base_dir):
 
 def revision_diff(spark, base_dir):
     m = model(spark, base_dir)
-    return knowledge.revision_diff(m.article_history, m.article_state)
+    return knowledge.revision_diff(knowledge.history_entries(m.publish_steps), m.article_state)
 
 
 def scan_text_leaks(spark, base_dir):

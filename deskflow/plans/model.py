@@ -27,6 +27,11 @@ from deskflow.sources.tables import InputTables
 DEFAULT_AS_OF = datetime(2026, 9, 1, 0, 0, 0)
 
 
+# Small dimensions (the category list, the articles) already computed in this
+# application, keyed by the metadata of the input files they come from.
+_DIMENSIONS: dict[tuple, DataFrame] = {}
+
+
 def empty(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -42,6 +47,16 @@ class DeskModel:
         self.label = label
         self._captures = captures
 
+    def _dimension(self, name: str, tables: tuple[str, ...], build) -> DataFrame:
+        """``small_table(build())``, computed once per application and inputs."""
+        key = (self.spark.sparkContext.applicationId, name, self.inputs.base_dir,
+               self.as_of, self.inputs.fingerprint(*tables))
+        hit = _DIMENSIONS.get(key)
+        if hit is None:
+            hit = small_table(build())
+            _DIMENSIONS[key] = hit
+        return hit
+
     # ---- corpus and taxonomy -------------------------------------------
 
     @cached_property
@@ -57,7 +72,9 @@ class DeskModel:
     @cached_property
     def seeded(self) -> DataFrame:
         """Categories of the corpus, before any promotion."""
-        return small_table(taxonomy.seed_taxonomy(self.inputs.dialogs, self.inputs.class_codes))
+        return self._dimension(
+            "seeded", ("source_dialogs", "class_codes"),
+            lambda: taxonomy.seed_taxonomy(self.inputs.dialogs, self.inputs.class_codes))
 
     @cached_property
     def allowed(self) -> DataFrame:
@@ -67,7 +84,9 @@ class DeskModel:
     @cached_property
     def categories(self) -> DataFrame:
         """Seeded categories plus the promotion rules' categories."""
-        return small_table(taxonomy.with_rule_categories(self.seeded, self.inputs.rules))
+        return self._dimension(
+            "categories", ("source_dialogs", "class_codes", "promotion_rules"),
+            lambda: taxonomy.with_rule_categories(self.seeded, self.inputs.rules))
 
     @cached_property
     def routes(self) -> DataFrame:
@@ -102,9 +121,14 @@ class DeskModel:
 
     @cached_property
     def articles(self) -> DataFrame:
-        before = self._articles_before_promotion
-        return before.unionByName(
-            knowledge.promoted_articles(self.inputs.rules, before, self.as_of))
+        """One article per category: held as a local table after a size check,
+        since every knowledge-base query joins it."""
+        def build():
+            before = self._articles_before_promotion
+            return before.unionByName(
+                knowledge.promoted_articles(self.inputs.rules, before, self.as_of))
+        return self._dimension("articles", ("source_dialogs", "class_codes", "promotion_rules"),
+                               build)
 
     # ---- tickets and classifications ------------------------------------
 
@@ -172,14 +196,16 @@ class DeskModel:
 
     @cached_property
     def cells(self) -> DataFrame:
-        return scoring.score_cells(self.classified, self.inputs.assessments)
+        """Score cells, one per (agent, category): collected once per query
+        when under the size bound, since every scoring view reads them."""
+        return small_table(scoring.score_cells(self.classified, self.inputs.assessments))
 
     @cached_property
     def hint_cells(self) -> DataFrame:
         """Score cells counting hint labels only, before any promotion."""
         tickets = (self.tickets.filter(F.col("hint_category_id").isNotNull())
                    .select("agent_id", F.col("hint_category_id").alias("category_id")))
-        return scoring.score_cells(tickets, self.inputs.assessments)
+        return small_table(scoring.score_cells(tickets, self.inputs.assessments))
 
     @cached_property
     def gated(self) -> DataFrame:
@@ -236,7 +262,9 @@ class DeskModel:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return knowledge.enrich_articles(self.articles, self.inputs.kb_content)
+        return self._dimension(
+            "enriched", ("source_dialogs", "class_codes", "promotion_rules", "kb_content"),
+            lambda: knowledge.enrich_articles(self.articles, self.inputs.kb_content))
 
     @cached_property
     def valid_events(self) -> DataFrame:

@@ -47,3 +47,9 @@ def small():
 @pytest.fixture(scope="session")
 def medium():
     return data_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd():
+    """The small tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
