@@ -404,3 +404,98 @@ SELECT (SELECT count(*) FROM cats) AS routed_categories,
        (SELECT count(*) FROM kb_content WHERE source_type = 'external') AS external_sources,
        (SELECT count(*) FROM kb_content WHERE source_type = 'internal') AS internal_sources
 """.replace("\n, arts", "arts", 1))
+
+_ARTICLES = f"""
+filled AS (
+  SELECT d.intent AS category_id, {CLEANED_TEXT.format(col="d.response")} AS body FROM (
+    SELECT *, row_number() OVER (PARTITION BY intent ORDER BY row_seq) AS rn
+    FROM clean WHERE response IS NOT NULL) d
+  JOIN seeded s ON s.category_id = d.intent WHERE d.rn = 1),
+articles AS (
+  SELECT c.category_id, coalesce(f.body, CASE WHEN s.category_id IS NOT NULL
+         THEN '(pending content)'
+         ELSE '(pending content -- newly promoted, not yet written)' END) AS body
+  FROM cats c LEFT JOIN filled f USING (category_id) LEFT JOIN seeded s USING (category_id)),
+enriched AS (
+  SELECT a.category_id, coalesce(k.body, a.body) AS text,
+         coalesce(k.source_type, 'internal') AS source_type,
+         CASE WHEN k.category_id IS NOT NULL
+              THEN [{{'statement': k.legal_statement,
+                      'verdict': CASE WHEN k.source_type = 'external' THEN 'confirmed'
+                                      ELSE 'internal' END}}]
+              ELSE [] END AS statements
+  FROM articles a LEFT JOIN kb_content k USING (category_id)),
+valid_events AS (
+  SELECT * FROM (SELECT DISTINCT * FROM kb_events) e
+  WHERE action IN ('save_draft', 'publish', 'discard_draft', 'restore',
+                   'confirm_generalization', 'confirm_legal', 'toggle_reference')
+    AND NOT (action IN ('save_draft', 'publish', 'restore') AND text IS NULL)
+    AND EXISTS (SELECT 1 FROM articles a WHERE a.category_id = e.category_id)),
+"""
+
+ENRICH_ARTICLES = _with(_ARTICLES + """
+SELECT category_id, text, source_type, statements, true AS generalization_confirmed,
+       true AS reference_confirmed, 1 AS history_count
+FROM enriched""")
+
+ARTICLE_STATE = _with(_ARTICLES + """
+last_pub AS (
+  SELECT category_id, text AS pub FROM (
+    SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY seq DESC) AS rn
+    FROM valid_events WHERE action IN ('publish', 'restore'))
+  WHERE rn = 1),
+last_draft AS (
+  SELECT category_id, CASE WHEN action = 'save_draft' THEN text END AS draft FROM (
+    SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY seq DESC) AS rn
+    FROM valid_events WHERE action IN ('save_draft', 'discard_draft', 'publish', 'restore'))
+  WHERE rn = 1)
+SELECT e.category_id, coalesce(p.pub, e.text) AS published_text, d.draft AS draft_text,
+       coalesce(d.draft IS NOT NULL AND d.draft <> coalesce(p.pub, e.text), false) AS draft_pending,
+       (SELECT count(*) FROM valid_events v WHERE v.category_id = e.category_id) AS events_applied
+FROM enriched e LEFT JOIN last_pub p USING (category_id) LEFT JOIN last_draft d USING (category_id)""")
+
+CHECK_WAREHOUSE_CONSTRAINTS = _with("""
+SELECT 'inquiry_snapshots' AS table_name, 'primary_key' AS "check", 'snapshot_id' AS column_name,
+       CAST(snapshot_id AS VARCHAR) AS bad_value, count(*) AS rows
+FROM (SELECT DISTINCT * FROM inquiry_snapshots) GROUP BY snapshot_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'qa_assessments', 'primary_key', 'agent_id|category_id', agent_id || '|' || category_id,
+       count(*)
+FROM (SELECT DISTINCT * FROM qa_assessments) GROUP BY agent_id, category_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'inquiry_snapshots', 'not_null', 'inquiry_id', NULL, count(*) FROM inquiry_snapshots
+WHERE inquiry_id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'inquiry_snapshots', 'not_null', 'client_name', NULL, count(*) FROM inquiry_snapshots
+WHERE client_name IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'inquiry_snapshots', 'not_null', 'topic_text', NULL, count(*) FROM inquiry_snapshots
+WHERE topic_text IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'inquiry_snapshots', 'not_null', 'captured_at', NULL, count(*) FROM inquiry_snapshots
+WHERE captured_at IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'qa_assessments', 'foreign_key', 'category_id', category_id, count(*) FROM qa_assessments q
+WHERE category_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM cats c WHERE c.category_id = q.category_id)
+GROUP BY category_id
+UNION ALL
+SELECT 'inquiry_snapshots', 'foreign_key', 'agent_id', agent_id, count(*) FROM inquiry_snapshots s
+WHERE agent_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM support_agents g WHERE g.agent_id = s.agent_id)
+GROUP BY agent_id
+UNION ALL
+SELECT 'criterion_marks', 'foreign_key', 'agent_id', agent_id, count(*) FROM criterion_marks m
+WHERE agent_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM support_agents g WHERE g.agent_id = m.agent_id)
+GROUP BY agent_id
+UNION ALL
+SELECT 'kb_events', 'foreign_key', 'category_id', category_id, count(*) FROM kb_events e
+WHERE category_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM cats c WHERE c.category_id = e.category_id)
+GROUP BY category_id""")
+
+FLATTEN_CATALOG = _with("""
+SELECT c.class_id, c.class_name, c.category_id, c.category_name,
+       (SELECT count(*) FROM labels l WHERE l.category_id = c.category_id) AS traffic
+FROM cats c""")

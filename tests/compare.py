@@ -16,12 +16,12 @@ def norm(v):
         return round(v, 9)
     if isinstance(v, Decimal):
         return Decimal(v).normalize()
+    if hasattr(v, "asDict"):
+        return norm(v.asDict())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return norm(tuple(v))
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
