@@ -33,6 +33,11 @@ QUARANTINE_TABLE = "raw_inquiry_quarantine"
 QUARANTINE_SCHEMA = T.StructType(INPUT_SCHEMAS["inquiry_snapshots"].fields
                                  + [T.StructField("reason", T.StringType(), True)])
 TABLE_SCHEMAS = {**WAREHOUSE_SCHEMAS, QUARANTINE_TABLE: QUARANTINE_SCHEMA}
+# Tables whose rows refer to each table by key.
+REFERENCES = {
+    "categories": ["category_prompt_map", "articles", "classifications", "agent_category_scores"],
+    "inquiries": ["classifications"],
+}
 
 
 class WarehouseStore:
@@ -78,6 +83,16 @@ class WarehouseStore:
         df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.parquet(path)
         return self.spark.read.schema(schema).parquet(path)
 
+    def refresh(self, table: str, df: DataFrame, cascade: bool = False) -> DataFrame:
+        """Replace ``table`` with ``df``. With ``cascade``, the tables whose rows
+        refer to it get a new, empty version too (reseeding the taxonomy from
+        scratch, for instance, empties routes, articles, labels and scores)."""
+        out = self.write(table, df)
+        if cascade:
+            for child in REFERENCES.get(table, []):
+                self.refresh(child, self.spark.createDataFrame([], TABLE_SCHEMAS[child]), True)
+        return out
+
     def register_views(self) -> None:
         """Expose the current tables and both score rollups to SQL."""
         for table in WAREHOUSE_ORDER:

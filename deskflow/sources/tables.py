@@ -114,3 +114,26 @@ class InputTables:
     @cached_property
     def reply_drafts(self) -> DataFrame:
         return self._read("reply_drafts")
+
+
+# CSV dialect of the dialog corpus as exported by spreadsheet tools: a header,
+# RFC 4180 quoting (quoted fields may hold commas and line breaks), UTF-8, and
+# no trimming, so text survives byte for byte.
+CORPUS_CSV_OPTIONS = {
+    "header": "true", "multiLine": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "mode": "FAILFAST",
+}
+
+
+def read_corpus(spark: SparkSession, path: str) -> DataFrame:
+    """The dialog corpus from Parquet or from a CSV file with a header.
+
+    CSV columns are read as strings with the declared names; ``row_seq`` is
+    taken from the file when present, and must be (it orders the corpus)."""
+    schema = INPUT_SCHEMAS["source_dialogs"]
+    if not path.lower().endswith(".csv"):
+        return read_declared(spark, path, schema)
+    raw = spark.read.options(**CORPUS_CSV_OPTIONS).schema(
+        T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+    ).csv(path)
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
