@@ -143,3 +143,19 @@ def global_ordinal(df: DataFrame, order_col: str, bucket: int = SEQ_BUCKET) -> D
     return sequence_context(keyed.withColumn("_none", F.lit(None).cast("int")), "_all",
                             order_col, "_none", base, "_none", bucket).drop(
         "_all", "_none", "prev_value")
+
+
+def insert_if_absent_batch(target: DataFrame, batch: DataFrame, keys: list[str],
+                           max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``insert_if_absent`` for a small incoming batch against a large table.
+
+    The batch's keys (checked against ``max_rows``) are broadcast, and only the
+    stored keys that match them are read from ``target``: the large table is
+    scanned once (key columns only) and never shuffled. Above the bound it is
+    the plain anti join.
+    """
+    batch_keys = batch.select(*keys).distinct()
+    if batch_keys.count() > max_rows:
+        return insert_if_absent(target, batch, keys)
+    known = target.select(*keys).join(F.broadcast(batch_keys), keys, "left_semi")
+    return batch.join(known, keys, "left_anti")
