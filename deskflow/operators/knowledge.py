@@ -210,7 +210,9 @@ def article_history(enriched: DataFrame, steps: DataFrame, bucket: int = SEQ_BUC
 
 def review_state(enriched: DataFrame, valid: DataFrame, steps: DataFrame) -> DataFrame:
     """Approvals after invalidations and confirmations, per article."""
-    changed = steps.filter(F.col("changed")).select("category_id", "seq")
+    # Only a publish of new text invalidates approvals; restores never do.
+    changed = steps.filter(F.col("changed") & (F.col("action") == "publish")).select(
+        "category_id", "seq")
     gen_events = (changed.select("category_id", "seq", F.lit(False).alias("flag"))
                   .unionByName(valid.filter(F.col("action") == "confirm_generalization")
                                .select("category_id", "seq", F.lit(True).alias("flag"))))

@@ -499,3 +499,97 @@ FLATTEN_CATALOG = _with("""
 SELECT c.class_id, c.class_name, c.category_id, c.category_name,
        (SELECT count(*) FROM labels l WHERE l.category_id = c.category_id) AS traffic
 FROM cats c""")
+
+_REVIEW = _ARTICLES + r"""
+state AS (
+  SELECT e.category_id, coalesce(p.pub, e.text) AS published_text, d.draft AS draft_text,
+         coalesce(d.draft IS NOT NULL AND d.draft <> coalesce(p.pub, e.text), false) AS draft_pending
+  FROM enriched e
+  LEFT JOIN (SELECT category_id, text AS pub FROM (
+               SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY seq DESC) AS rn
+               FROM valid_events WHERE action IN ('publish', 'restore')) WHERE rn = 1) p
+    USING (category_id)
+  LEFT JOIN (SELECT category_id, CASE WHEN action = 'save_draft' THEN text END AS draft FROM (
+               SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY seq DESC) AS rn
+               FROM valid_events
+               WHERE action IN ('save_draft', 'discard_draft', 'publish', 'restore')) WHERE rn = 1) d
+    USING (category_id)),
+steps AS (
+  SELECT v.category_id, v.seq, v.action, v.actor, v.ts, v.text,
+         coalesce(lag(v.text) OVER (PARTITION BY v.category_id ORDER BY v.seq), e.text) AS prev
+  FROM valid_events v JOIN enriched e USING (category_id)
+  WHERE v.action IN ('publish', 'restore')),
+entries AS (
+  SELECT category_id, seq AS history_seq, action AS kind, actor, ts, prev AS text
+  FROM steps WHERE action = 'restore' OR text <> prev),
+history AS (
+  SELECT category_id, history_seq,
+         row_number() OVER (PARTITION BY category_id ORDER BY history_seq DESC) AS position,
+         kind, actor, ts, text
+  FROM entries
+  UNION ALL
+  SELECT e.category_id, 0,
+         (SELECT count(*) FROM entries x WHERE x.category_id = e.category_id) + 1,
+         'baseline', 'Knowledge base import', CAST(NULL AS TIMESTAMP), CAST(NULL AS VARCHAR)
+  FROM enriched e),
+gen AS (
+  SELECT category_id, arg_max(flag, seq) AS g FROM (
+    SELECT category_id, seq, false AS flag FROM steps WHERE action = 'publish' AND text <> prev
+    UNION ALL
+    SELECT category_id, seq, true FROM valid_events WHERE action = 'confirm_generalization')
+  GROUP BY category_id),
+resets AS (
+  SELECT category_id, max(seq) AS reset_seq FROM steps
+  WHERE action = 'publish' AND text <> prev GROUP BY category_id),
+confirms AS (
+  SELECT category_id, statement_idx AS pos, max(seq) AS cseq FROM valid_events
+  WHERE action = 'confirm_legal' AND statement_idx IS NOT NULL GROUP BY category_id, statement_idx),
+stmts AS (
+  SELECT category_id, source_type, unnest(range(len(statements))) AS pos,
+         unnest(statements) AS st
+  FROM enriched),
+verdict_lists AS (
+  SELECT s.category_id,
+         list(CASE WHEN c.cseq IS NOT NULL AND (r.reset_seq IS NULL OR s.source_type <> 'external'
+                                                OR c.cseq > r.reset_seq) THEN 'confirmed'
+                   WHEN r.reset_seq IS NOT NULL AND s.source_type = 'external' THEN 'unverified'
+                   ELSE s.st.verdict END ORDER BY s.pos) AS verdicts
+  FROM stmts s LEFT JOIN resets r USING (category_id)
+  LEFT JOIN confirms c ON c.category_id = s.category_id AND c.pos = s.pos
+  GROUP BY s.category_id),
+review AS (
+  SELECT e.category_id, coalesce(g.g, true) AS generalization_confirmed,
+         coalesce(v.verdicts, CAST([] AS VARCHAR[])) AS verdicts,
+         (SELECT count(*) FROM valid_events t
+          WHERE t.category_id = e.category_id AND t.action = 'toggle_reference') % 2 = 0
+           AS reference_confirmed
+  FROM enriched e LEFT JOIN gen g USING (category_id) LEFT JOIN verdict_lists v USING (category_id)),
+status AS (
+  SELECT r.category_id,
+         CASE WHEN len(r.verdicts) = 0 THEN 'unknown'
+              WHEN list_contains(r.verdicts, 'disputed') THEN 'bad'
+              WHEN list_contains(r.verdicts, 'unverified') THEN 'warning' ELSE 'ok' END AS law_status,
+         CASE WHEN coalesce(regexp_matches(s.published_text, '\{\{[^}]+\}\}|#[0-9]{3,}'), false)
+              THEN 'warn' WHEN r.generalization_confirmed THEN 'ok' ELSE 'unk' END
+           AS generalized_status,
+         CASE WHEN r.reference_confirmed THEN 'ok' ELSE 'unk' END AS reference_status
+  FROM review r JOIN state s USING (category_id)),
+"""
+
+ARTICLE_HISTORY = _with(_REVIEW + "SELECT * FROM history")
+REVIEW_STATE = _with(_REVIEW + "SELECT * FROM review")
+REVIEW_STATUS = _with(_REVIEW + "SELECT * FROM status")
+KB_REVIEW_DASHBOARD = _with(_REVIEW + """
+SELECT a.category_id, c.class_name, c.category_name, s.published_text, s.draft_pending,
+       (SELECT count(*) FROM history h WHERE h.category_id = a.category_id) AS versions,
+       t.law_status, t.generalized_status, t.reference_status,
+       (SELECT count(*) FROM labels l WHERE l.category_id = a.category_id) AS traffic
+FROM articles a JOIN cats c USING (category_id)
+LEFT JOIN state s USING (category_id) LEFT JOIN status t USING (category_id)""")
+CATALOG_DOCUMENTS = _with("""
+SELECT class_id, class_name,
+       list({'category_id': category_id, 'category_name': category_name, 'traffic': traffic}
+            ORDER BY category_name, category_id) AS categories
+FROM (SELECT c.*, (SELECT count(*) FROM labels l WHERE l.category_id = c.category_id) AS traffic
+      FROM cats c)
+GROUP BY class_id, class_name""")

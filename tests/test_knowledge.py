@@ -62,9 +62,10 @@ def _expected(spark, base):
     return m, fold(m.enriched.collect(), m.inputs.kb_events.collect())
 
 
-@pytest.mark.parametrize("bucket", [knowledge.SEQ_BUCKET, 25])
-def test_state_history_review_match_fold(spark, medium, bucket):
-    m, want = _expected(spark, medium)
+@pytest.mark.parametrize("scale,bucket", [("medium", knowledge.SEQ_BUCKET), ("medium", 25),
+                                          ("odd", knowledge.SEQ_BUCKET), ("odd", 7)])
+def test_state_history_review_match_fold(spark, scale, bucket, request):
+    m, want = _expected(spark, request.getfixturevalue(scale))
     valid = m.valid_events
     steps = knowledge.publish_steps(valid, m.enriched, bucket)
     state = {r.category_id: r for r in knowledge.article_state(m.enriched, valid).collect()}
