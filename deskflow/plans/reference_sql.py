@@ -593,3 +593,37 @@ SELECT class_id, class_name,
 FROM (SELECT c.*, (SELECT count(*) FROM labels l WHERE l.category_id = c.category_id) AS traffic
       FROM cats c)
 GROUP BY class_id, class_name""")
+
+EXPORT_ARTICLES_CSV = _with(_ARTICLES + """
+SELECT c.class_id, c.class_name, a.category_id, c.category_name, c.category_name AS title, a.body
+FROM articles a JOIN cats c USING (category_id)""")
+EXPORT_CLASSIFICATIONS_CSV = _with("SELECT inquiry_id, category_id FROM labels")
+EXPORT_AGENT_SCORES_CSV = _with("SELECT agent_id, category_id, accuracy_pct, n, autofail FROM cells")
+EXPORT_CLIENT_PROFILES_CSV = _with("SELECT * FROM profile")
+EXPORT_EXAMPLE_TICKETS_CSV = _with(
+    "SELECT inquiry_id, category_id, client_name, topic_text, agent_id, opened_at FROM classified")
+READ_BACK_EXPORTS = _with("""
+SELECT 'articles.csv' AS file_name, (SELECT count(*) FROM cats) AS records
+UNION ALL SELECT 'classification.csv', (SELECT count(*) FROM labels)
+UNION ALL SELECT 'agent_category_scores.csv', (SELECT count(*) FROM cells)
+UNION ALL SELECT 'client_profile.csv', (SELECT count(*) FROM profile)
+UNION ALL SELECT 'example_tickets.csv', (SELECT count(*) FROM classified)""")
+EXPORT_DASHBOARD_FILES = READ_BACK_EXPORTS
+INGEST_TICKET_SNAPSHOTS = """
+SELECT DISTINCT * FROM inquiry_snapshots
+WHERE snapshot_id IS NOT NULL AND inquiry_id IS NOT NULL AND client_name IS NOT NULL
+  AND topic_text IS NOT NULL AND captured_at IS NOT NULL"""
+STREAM_SNAPSHOT_STAGING = INGEST_TICKET_SNAPSHOTS
+INGEST_UNCATEGORIZED_BACKLOG = _with("""
+SELECT *, 'uncategorized' AS category_hint FROM tickets WHERE starts_with(inquiry_id, 'INQ-UNCAT-')""")
+WAREHOUSE_REFRESH_RUN = _with("""
+SELECT 'categories' AS table_name, (SELECT count(*) FROM cats) AS rows
+UNION ALL SELECT 'category_prompt_map', (SELECT count(*) FROM cats)
+UNION ALL SELECT 'raw_inquiry_snapshots', (SELECT count(DISTINCT snapshot_id) FROM inquiry_snapshots
+                                           WHERE inquiry_id IS NOT NULL AND client_name IS NOT NULL
+                                             AND topic_text IS NOT NULL AND captured_at IS NOT NULL)
+UNION ALL SELECT 'inquiries', (SELECT count(*) FROM tickets)
+UNION ALL SELECT 'classifications', (SELECT count(*) FROM labels)
+UNION ALL SELECT 'articles', (SELECT count(*) FROM cats)
+UNION ALL SELECT 'agent_category_scores', (SELECT count(*) FROM cells)
+UNION ALL SELECT 'client_profile', (SELECT count(*) FROM profile)""")
