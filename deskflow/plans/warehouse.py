@@ -33,6 +33,11 @@ QUARANTINE_TABLE = "raw_inquiry_quarantine"
 QUARANTINE_SCHEMA = T.StructType(INPUT_SCHEMAS["inquiry_snapshots"].fields
                                  + [T.StructField("reason", T.StringType(), True)])
 TABLE_SCHEMAS = {**WAREHOUSE_SCHEMAS, QUARANTINE_TABLE: QUARANTINE_SCHEMA}
+REPORT_TABLE = "run_report"
+REPORT_SCHEMA = T.StructType([T.StructField("report", T.StringType(), True),
+                              T.StructField("item", T.StringType(), True),
+                              T.StructField("value", T.LongType(), True)])
+TABLE_SCHEMAS[REPORT_TABLE] = REPORT_SCHEMA
 # Tables whose rows refer to each table by key.
 REFERENCES = {
     "categories": ["category_prompt_map", "articles", "classifications", "agent_category_scores"],
@@ -167,6 +172,9 @@ def run_warehouse(spark: SparkSession, base_dir: str, root: str,
     top = profiles.client_top_categories(classified)
     profile = store.write("client_profile", profiles.client_profile(inquiries, top))
 
+    store.write(REPORT_TABLE, run_report(
+        t, seeded, staged, inquiries, classifications, cur["classifications"], categories,
+        articles, scores, profile))
     store.register_views()
     exports.write_dashboard_files(
         spark, {"articles": articles, "categories": categories,
@@ -177,6 +185,55 @@ def run_warehouse(spark: SparkSession, base_dir: str, root: str,
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
+def run_report(t: InputTables, seeded: DataFrame, staged: DataFrame, inquiries: DataFrame,
+               classifications: DataFrame, before: DataFrame, categories: DataFrame,
+               articles: DataFrame, scores: DataFrame, profile: DataFrame) -> DataFrame:
+    """What a run did, as (report, item, value) rows: intents with an unknown
+    class code, categories per class, staged captures and tickets, labels
+    inserted per class and per rule, the backlog left, filled and pending
+    articles, coverage and autofails per agent, profiles and the busiest
+    clients. Every part is a small aggregate of a written table."""
+    def rows(df: DataFrame, report: str, item, value) -> DataFrame:
+        return df.select(F.lit(report).alias("report"), item.cast("string").alias("item"),
+                         value.cast("long").alias("value"))
+
+    errors = taxonomy.taxonomy_errors(t.dialogs, t.class_codes)
+    new = classifications.join(before.select("inquiry_id"), "inquiry_id", "left_anti")
+    new_named = new.join(categories.select("category_id", "class_name"), "category_id")
+    rule_ids = t.rules.select("category_id")
+    pending = F.col("body").isin(knowledge.PENDING_BODY, knowledge.PENDING_PROMOTED_BODY)
+    parts = [
+        rows(errors, "unknown_class_code", F.col("category_id"), F.lit(1)),
+        rows(taxonomy.categories_per_class(seeded), "categories_per_class", F.col("class_name"),
+             F.col("category_count")),
+        rows(staged.agg(F.count(F.lit(1)).alias("v")), "staged", F.lit("snapshots"), F.col("v")),
+        rows(staged.agg(F.count_distinct("inquiry_id").alias("v")), "staged", F.lit("tickets"),
+             F.col("v")),
+        rows(new.agg(F.count(F.lit(1)).alias("v")), "inserted", F.lit("classifications"),
+             F.col("v")),
+        rows(new_named.groupBy("class_name").count(), "inserted_per_class", F.col("class_name"),
+             F.col("count")),
+        rows(new.join(rule_ids, "category_id", "left_semi").groupBy("category_id").count(),
+             "promoted_per_rule", F.col("category_id"), F.col("count")),
+        rows(classify.unclassified(inquiries, classifications).agg(F.count(F.lit(1)).alias("v")),
+             "backlog", F.lit("still_uncategorized"), F.col("v")),
+        rows(articles.agg(F.count_if(~pending).alias("v")), "articles", F.lit("filled"),
+             F.col("v")),
+        rows(articles.agg(F.count_if(pending).alias("v")), "articles", F.lit("pending"),
+             F.col("v")),
+        rows(scoring.agent_coverage(scores), "categories_covered", F.col("agent_id"),
+             F.col("categories_covered")),
+        rows(scoring.agent_coverage(scores), "autofails", F.col("agent_id"), F.col("autofails")),
+        rows(profile.agg(F.count(F.lit(1)).alias("v")), "profiles", F.lit("clients"), F.col("v")),
+        rows(profiles.top_clients(profile), "busiest_clients", F.col("client_name"),
+             F.col("total_inquiries")),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def warehouse_refresh_run(spark: SparkSession, base_dir: str, root: str | None = None,
                           as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The full job on an empty warehouse (a new folder unless ``root`` is given)."""

@@ -118,3 +118,20 @@ def test_classifier_held_out_accuracy_and_closed_labels(spark, medium):
     labels = jobs.learned_topic_classifier(spark, medium)
     assert labels.join(m.seeded, "category_id", "left_anti").count() == 0
     assert labels.count() == m.backlog.count()
+
+
+def test_run_report(spark, small):
+    root = tempfile.mkdtemp(prefix="wh-", dir=spark.conf.get("spark.checkpoint.dir"))
+    warehouse.run_warehouse(spark, small, root)
+    store = warehouse.WarehouseStore(spark, root)
+    report = store.current(warehouse.REPORT_TABLE).collect()
+    got = {(r.report, r.item): r.value for r in report}
+    m = jobs.model(spark, small)
+    assert got[("inserted", "classifications")] == m.classifications.count()
+    assert got[("staged", "tickets")] == m.inquiries.count()
+    assert got[("articles", "filled")] + got[("articles", "pending")] == m.articles.count()
+    assert sum(v for (r, _), v in got.items() if r == "categories_per_class") == m.seeded.count()
+    assert len([k for k in got if k[0] == "busiest_clients"]) == min(5, m.client_profile.count())
+    warehouse.run_warehouse(spark, small, root)
+    again = {(r.report, r.item): r.value for r in store.current(warehouse.REPORT_TABLE).collect()}
+    assert again[("inserted", "classifications")] == 0
