@@ -75,8 +75,8 @@ BROADCAST_MAX_ROWS = 200_000
 
 
 def small_table(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """A dimension computed once and held as a local relation when it has at
-    most ``max_rows`` rows (the same bound as a broadcast), else ``df``.
+    """A dimension computed once and held as a broadcast local table when it
+    has at most ``max_rows`` rows, else ``df``.
 
     Later plans then see a constant table: it is broadcast into joins and
     not recomputed in every branch that uses it.
@@ -84,7 +84,10 @@ def small_table(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     rows = df.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         return df
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    # A table built from collected rows carries no size estimate, so the
+    # planner would shuffle the large side to join it; the checked bound
+    # makes the broadcast explicit instead.
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -53,3 +53,15 @@ def test_scans_read_only_needed_columns(spark, small):
     for line in scans:
         read = line.split("ReadSchema:")[1]
         assert "topic_text" not in read and "client_name" not in read
+
+
+@pytest.mark.parametrize("name", ["classified_inquiries", "classify_inquiries_incremental",
+                                  "load_canonical_inquiries", "unclassified_backlog"])
+def test_captures_shuffle_once(spark, small, name):
+    """The capture table is hash-partitioned by ticket once; every other join
+    in these plans is a broadcast of a checked dimension."""
+    text = plan_text(getattr(jobs, name)(spark, small), "simple")
+    shuffles = [line for line in text.splitlines()
+                if "Exchange" in line and "BroadcastExchange" not in line]
+    assert len(shuffles) == 1, shuffles
+    assert "hashpartitioning(inquiry_id" in shuffles[0]
