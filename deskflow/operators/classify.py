@@ -104,23 +104,26 @@ def promotion_summary(matched: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def backlog_digest(backlog: DataFrame, themes: DataFrame) -> DataFrame:
-    """Backlog tickets per first matching theme, an 'other' bucket and a 'total'."""
+    """Backlog tickets per first matching theme, an 'other' bucket and a 'total'.
+
+    The backlog is tagged and counted once; the theme rows, 'other' and
+    'total' all come from that one small count table.
+    """
     ordered = ordered_rules(themes, ["theme"])
     hit = first_match(F.col("topic_text"), ordered, ["theme"]) if ordered else \
         F.lit(None).cast("struct<priority:int,theme:string>")
-    tagged = backlog.select(F.coalesce(hit.getField("theme"), F.lit("other")).alias("theme"))
-    counts = tagged.groupBy("theme").agg(F.count(F.lit(1)).alias("tickets"))
+    counts = (backlog.select(hit.getField("theme").alias("theme"))
+              .groupBy("theme").agg(F.count(F.lit(1)).alias("tickets")))
     per_theme = (themes.select("theme", "priority")
-                 .join(counts, "theme", "left")
+                 .join(counts.filter(F.col("theme").isNotNull()), "theme", "left")
                  .select("theme", "priority", F.coalesce("tickets", F.lit(0)).alias("tickets")))
-    other = counts.filter(F.col("theme") == "other").select("tickets")
-    other_row = (other.agg(F.coalesce(F.sum("tickets"), F.lit(0)).cast("long").alias("tickets"))
-                 .select(F.lit("other").alias("theme"), F.lit(None).cast("int").alias("priority"),
-                         "tickets"))
-    total = (backlog.agg(F.count(F.lit(1)).alias("tickets"))
-             .select(F.lit("total").alias("theme"), F.lit(None).cast("int").alias("priority"),
-                     "tickets"))
-    return per_theme.unionByName(other_row).unionByName(total)
+    no_priority = F.lit(None).cast("int").alias("priority")
+    other = counts.agg(F.coalesce(F.sum(F.when(F.col("theme").isNull(), F.col("tickets"))),
+                                  F.lit(0)).cast("long").alias("tickets")) \
+        .select(F.lit("other").alias("theme"), no_priority, "tickets")
+    total = counts.agg(F.coalesce(F.sum("tickets"), F.lit(0)).cast("long").alias("tickets")) \
+        .select(F.lit("total").alias("theme"), no_priority, "tickets")
+    return per_theme.unionByName(other).unionByName(total)
 
 
 def add_rule_rows(routes: DataFrame, articles: DataFrame, rules: DataFrame, as_of: datetime,

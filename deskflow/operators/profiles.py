@@ -46,6 +46,32 @@ def client_profile(inquiries: DataFrame, top: DataFrame) -> DataFrame:
                     "last_contact"))
 
 
+def client_profile_from_tickets(labelled: DataFrame, k: int = TOP_CATEGORIES) -> DataFrame:
+    """The client profile from every ticket in one pass.
+
+    ``labelled`` holds every canonical ticket with ``category_name`` (NULL when
+    unclassified). One aggregate per (client, category name) - small: clients
+    times categories - feeds both the totals and the top names, so the ticket
+    table is read and shuffled once.
+    """
+    per = (labelled.groupBy("client_name", "category_name")
+           .agg(F.count(F.lit(1)).alias("tickets"), F.max("opened_at").alias("_last")))
+    totals = per.groupBy("client_name").agg(F.sum("tickets").alias("total_inquiries"),
+                                            F.max("_last").alias("last_contact"))
+    w = Window.partitionBy("client_name").orderBy(F.col("tickets").desc(),
+                                                  F.col("category_name").asc())
+    top = (per.filter(F.col("category_name").isNotNull())
+           .withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+           .groupBy("client_name")
+           .agg(F.sort_array(F.collect_list(F.struct("rank", "category_name"))).alias("_r"))
+           .select("client_name", F.col("_r.category_name").alias("top_categories")))
+    return (totals.join(top, "client_name", "left")
+            .select("client_name", F.col("total_inquiries").cast("long"),
+                    F.coalesce("top_categories", F.array().cast("array<string>"))
+                    .alias("top_categories"),
+                    "last_contact"))
+
+
 def top_clients(profile: DataFrame, k: int = TOP_CLIENTS) -> DataFrame:
     """The ``k`` busiest clients; ties by ascending name. A global top-k
     (each task keeps its own best ``k`` before one small merge)."""

@@ -31,13 +31,15 @@ def duplicate_keys(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
 
 
 def null_fields(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
-    parts = [df.filter(F.col(c).isNull()).agg(F.count(F.lit(1)).alias("rows"))
-             .filter(F.col("rows") > 0)
-             .select(F.lit(table).alias("table_name"), F.lit("not_null").alias("check"),
-                     F.lit(c).alias("column_name"), F.lit(None).cast("string").alias("bad_value"),
-                     "rows")
-             for c in columns]
-    return reduce(DataFrame.unionByName, parts)
+    """NULL counts of several columns in one pass; rows only where non-zero."""
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("rows"))
+                      for c in columns])
+    return (counts.select(F.explode(pairs).alias("p"))
+            .filter(F.col("p.rows") > 0)
+            .select(F.lit(table).alias("table_name"), F.lit("not_null").alias("check"),
+                    F.col("p.column_name").alias("column_name"),
+                    F.lit(None).cast("string").alias("bad_value"), F.col("p.rows").alias("rows")))
 
 
 def missing_references(df: DataFrame, table: str, column: str, target: DataFrame,

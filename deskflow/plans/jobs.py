@@ -100,9 +100,7 @@ def promotion_summary(spark, base_dir):
 
 def backlog_digest(spark, base_dir):
     m = model(spark, base_dir)
-    remaining = m.backlog.join(
-        m.matches.filter(F.col("matched_category_id").isNull()), "inquiry_id", "left_semi")
-    return classify.backlog_digest(remaining, m.inputs.themes)
+    return classify.backlog_digest(m.remaining_backlog, m.inputs.themes)
 
 
 def category_traffic(spark, base_dir):
@@ -422,9 +420,7 @@ def read_back_exports(spark, base_dir):
 def cluster_backlog_topics(spark, base_dir):
     from deskflow.operators import topics
     m = model(spark, base_dir)
-    remaining = m.backlog.join(
-        m.matches.filter(F.col("matched_category_id").isNull()), "inquiry_id", "left_semi")
-    return topics.cluster_backlog(remaining)
+    return topics.cluster_backlog(m.remaining_backlog)
 
 
 def learned_topic_classifier(spark, base_dir):

@@ -157,12 +157,33 @@ class DeskModel:
     def matches(self) -> DataFrame:
         return classify.match_rules(self.backlog, self.inputs.rules)
 
+    @cached_property
+    def remaining_backlog(self) -> DataFrame:
+        """Backlog tickets that no promotion rule matches."""
+        return (self.tickets.filter(F.col("hint_category_id").isNull() & self._rule_hit.isNull())
+                .select(*ingest.CANONICAL_COLUMNS))
+
     @cached_property
     def promoted(self) -> DataFrame:
         return (self.matches.filter(F.col("matched_category_id").isNotNull())
                 .select("inquiry_id", F.col("matched_category_id").alias("category_id"),
                         F.lit(self.as_of).cast("timestamp_ntz").alias("classified_at")))
 
+    @cached_property
+    def _rules(self) -> list[dict]:
+        return classify.ordered_rules(self.inputs.rules, ["category_id"])
+
+    @property
+    def _rule_hit(self) -> Column:
+        """The category of the first promotion rule matching the ticket text."""
+        return (classify.first_match(F.col("topic_text"), self._rules, ["category_id"])
+                .getField("category_id") if self._rules else F.lit(None).cast("string"))
+
+    @property
+    def _label(self) -> Column:
+        """A ticket's final label: its hint, else the first matching rule."""
+        return F.coalesce(F.col("hint_category_id"), self._rule_hit)
+
     @cached_property
     def classifications(self) -> DataFrame:
         """Hint labels, then promoted labels, one row per classified ticket.
@@ -170,11 +191,7 @@ class DeskModel:
         Computed from ``tickets`` in one pass: a ticket's label is its hint,
         else the first promotion rule that matches its text.
         """
-        rules = classify.ordered_rules(self.inputs.rules, ["category_id"])
-        hit = (classify.first_match(F.col("topic_text"), rules, ["category_id"])
-               .getField("category_id") if rules else F.lit(None).cast("string"))
-        label = F.coalesce(F.col("hint_category_id"), hit)
-        return (self.tickets.select("inquiry_id", label.alias("category_id"))
+        return (self.tickets.select("inquiry_id", self._label.alias("category_id"))
                 .filter(F.col("category_id").isNotNull())
                 .select("inquiry_id", "category_id",
                         F.lit(self.as_of).cast("timestamp_ntz").alias("classified_at")))
@@ -182,11 +199,7 @@ class DeskModel:
     @cached_property
     def classified(self) -> DataFrame:
         """Every classified ticket with its canonical and taxonomy columns."""
-        rules = classify.ordered_rules(self.inputs.rules, ["category_id"])
-        hit = (classify.first_match(F.col("topic_text"), rules, ["category_id"])
-               .getField("category_id") if rules else F.lit(None).cast("string"))
-        labelled = (self.tickets.withColumn("category_id",
-                                            F.coalesce(F.col("hint_category_id"), hit))
+        labelled = (self.tickets.withColumn("category_id", self._label)
                     .filter(F.col("category_id").isNotNull()))
         return taxonomy.with_taxonomy(labelled, self.categories).select(
             "inquiry_id", "client_name", "topic_text", "agent_id", "opened_at",
@@ -248,7 +261,11 @@ class DeskModel:
 
     @cached_property
     def client_profile(self) -> DataFrame:
-        return profiles.client_profile(self.inquiries, self.top_categories)
+        names = self.categories.select("category_id", "category_name")
+        labelled = (self.tickets.select("client_name", "opened_at",
+                                        self._label.alias("category_id"))
+                    .join(names, "category_id", "left"))
+        return profiles.client_profile_from_tickets(labelled)
 
     @cached_property
     def traffic(self) -> DataFrame:
