@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -185,6 +185,14 @@ def run_warehouse(spark: SparkSession, base_dir: str, root: str,
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
+def _report_rows(df: DataFrame, report: str, items: dict[str, Column]) -> DataFrame:
+    """One aggregate of ``df`` turned into one (report, item, value) row per item."""
+    agg = df.agg(*[expr.alias(f"_{i}") for i, expr in enumerate(items.values())])
+    pairs = F.array(*[F.struct(F.lit(name).alias("item"), F.col(f"_{i}").cast("long").alias("value"))
+                      for i, name in enumerate(items)])
+    return agg.select(F.lit(report).alias("report"), F.inline(pairs))
+
+
 def run_report(t: InputTables, seeded: DataFrame, staged: DataFrame, inquiries: DataFrame,
                classifications: DataFrame, before: DataFrame, categories: DataFrame,
                articles: DataFrame, scores: DataFrame, profile: DataFrame) -> DataFrame:
@@ -192,39 +200,37 @@ def run_report(t: InputTables, seeded: DataFrame, staged: DataFrame, inquiries:
     class code, categories per class, staged captures and tickets, labels
     inserted per class and per rule, the backlog left, filled and pending
     articles, coverage and autofails per agent, profiles and the busiest
-    clients. Every part is a small aggregate of a written table."""
+    clients. One small aggregate per written table."""
     def rows(df: DataFrame, report: str, item, value) -> DataFrame:
         return df.select(F.lit(report).alias("report"), item.cast("string").alias("item"),
                          value.cast("long").alias("value"))
 
-    errors = taxonomy.taxonomy_errors(t.dialogs, t.class_codes)
-    new = classifications.join(before.select("inquiry_id"), "inquiry_id", "left_anti")
-    new_named = new.join(categories.select("category_id", "class_name"), "category_id")
-    rule_ids = t.rules.select("category_id")
+    one = F.count(F.lit(1))
     pending = F.col("body").isin(knowledge.PENDING_BODY, knowledge.PENDING_PROMOTED_BODY)
+    new = (classifications.join(before.select("inquiry_id"), "inquiry_id", "left_anti")
+           .groupBy("category_id").agg(one.alias("n"))
+           .join(categories.select("category_id", "class_name"), "category_id", "left")
+           .join(t.rules.select("category_id", F.lit(True).alias("_rule")), "category_id",
+                 "left"))
+    coverage = scoring.agent_coverage(scores)
     parts = [
-        rows(errors, "unknown_class_code", F.col("category_id"), F.lit(1)),
+        rows(taxonomy.taxonomy_errors(t.dialogs, t.class_codes), "unknown_class_code",
+             F.col("category_id"), F.lit(1)),
         rows(taxonomy.categories_per_class(seeded), "categories_per_class", F.col("class_name"),
              F.col("category_count")),
-        rows(staged.agg(F.count(F.lit(1)).alias("v")), "staged", F.lit("snapshots"), F.col("v")),
-        rows(staged.agg(F.count_distinct("inquiry_id").alias("v")), "staged", F.lit("tickets"),
-             F.col("v")),
-        rows(new.agg(F.count(F.lit(1)).alias("v")), "inserted", F.lit("classifications"),
-             F.col("v")),
-        rows(new_named.groupBy("class_name").count(), "inserted_per_class", F.col("class_name"),
-             F.col("count")),
-        rows(new.join(rule_ids, "category_id", "left_semi").groupBy("category_id").count(),
-             "promoted_per_rule", F.col("category_id"), F.col("count")),
-        rows(classify.unclassified(inquiries, classifications).agg(F.count(F.lit(1)).alias("v")),
-             "backlog", F.lit("still_uncategorized"), F.col("v")),
-        rows(articles.agg(F.count_if(~pending).alias("v")), "articles", F.lit("filled"),
-             F.col("v")),
-        rows(articles.agg(F.count_if(pending).alias("v")), "articles", F.lit("pending"),
-             F.col("v")),
-        rows(scoring.agent_coverage(scores), "categories_covered", F.col("agent_id"),
-             F.col("categories_covered")),
-        rows(scoring.agent_coverage(scores), "autofails", F.col("agent_id"), F.col("autofails")),
-        rows(profile.agg(F.count(F.lit(1)).alias("v")), "profiles", F.lit("clients"), F.col("v")),
+        _report_rows(staged, "staged", {"snapshots": one,
+                                        "tickets": F.count_distinct("inquiry_id")}),
+        _report_rows(new, "inserted", {"classifications": F.coalesce(F.sum("n"), F.lit(0))}),
+        rows(new.groupBy("class_name").agg(F.sum("n").alias("n")), "inserted_per_class",
+             F.col("class_name"), F.col("n")),
+        rows(new.filter(F.col("_rule")), "promoted_per_rule", F.col("category_id"), F.col("n")),
+        _report_rows(classify.unclassified(inquiries, classifications), "backlog",
+                     {"still_uncategorized": one}),
+        _report_rows(articles, "articles", {"filled": F.count_if(~pending),
+                                            "pending": F.count_if(pending)}),
+        rows(coverage, "categories_covered", F.col("agent_id"), F.col("categories_covered")),
+        rows(coverage, "autofails", F.col("agent_id"), F.col("autofails")),
+        _report_rows(profile, "profiles", {"clients": one}),
         rows(profiles.top_clients(profile), "busiest_clients", F.col("client_name"),
              F.col("total_inquiries")),
     ]
