@@ -51,3 +51,12 @@ def band(score: Column, ok: float = 80, warn: float = 55) -> Column:
             .when(score >= ok, "ok")
             .when(score >= warn, "warn")
             .otherwise("bad"))
+
+
+def wall_clock(value) -> Column:
+    """A timestamp-without-zone literal for a naive ``datetime``.
+
+    Built from its text, so neither the machine's nor the session's time zone
+    can shift it.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskflow.functions.numeric import wall_clock
 from deskflow.functions.text import unicode_pattern
 from deskflow.operators.tables import insert_if_absent
 
@@ -40,7 +41,7 @@ def classify_pending(summary: DataFrame, inquiries: DataFrame, classifications:
     return (summary.filter(F.col("hint_category_id").isNotNull())
             .join(pending, "inquiry_id", "left_semi")
             .select("inquiry_id", F.col("hint_category_id").alias("category_id"),
-                    F.lit(as_of).cast("timestamp_ntz").alias("classified_at")))
+                    wall_clock(as_of).alias("classified_at")))
 
 
 def unclassified(inquiries: DataFrame, classifications: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def promoted_labels(backlog: DataFrame, rules: DataFrame, as_of: datetime) -> Da
     return (match_rules(backlog, rules)
             .filter(F.col("matched_category_id").isNotNull())
             .select("inquiry_id", F.col("matched_category_id").alias("category_id"),
-                    F.lit(as_of).cast("timestamp_ntz").alias("classified_at")))
+                    wall_clock(as_of).alias("classified_at")))
 
 
 def promotion_summary(matched: DataFrame, rules: DataFrame) -> DataFrame:
@@ -134,7 +135,7 @@ def add_rule_rows(routes: DataFrame, articles: DataFrame, rules: DataFrame, as_o
                                F.lit(True).alias("copilot_only"))
     rule_articles = rules.select("category_id", F.col("category_name").alias("title"),
                                  F.lit(body).alias("body"),
-                                 F.lit(as_of).cast("timestamp_ntz").alias("updated_at"),
+                                 wall_clock(as_of).alias("updated_at"),
                                  F.lit("finalize_new_categories").alias("updated_by"))
     return (insert_if_absent(routes, rule_routes, ["category_id"]),
             insert_if_absent(articles, rule_articles, ["category_id"]))

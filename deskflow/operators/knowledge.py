@@ -17,6 +17,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskflow.functions.numeric import wall_clock
 from deskflow.functions.text import clean_template_text, has_leak, humanize, leak_evidence
 from deskflow.operators.tables import (SEQ_BUCKET, insert_if_absent, latest_per_key,
                                        sequence_context, upsert)
@@ -35,7 +36,7 @@ TEXT_ACTIONS = ["save_draft", "publish", "restore"]
 
 
 def _ts(as_of: datetime) -> Column:
-    return F.lit(as_of).cast("timestamp_ntz")
+    return wall_clock(as_of)
 
 
 # ---- article rows -----------------------------------------------------------

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskflow.functions.numeric import band
+from deskflow.functions.numeric import band, wall_clock
 from deskflow.functions.text import jaccard_pct, word_set
 from deskflow.operators import (classify, corpus, ingest, knowledge, profiles, quality,
                                 scoring, taxonomy)
@@ -333,7 +333,7 @@ def check_warehouse_constraints(spark, base_dir):
 
 def conform_warehouse_tables(spark, base_dir, as_of: datetime = DEFAULT_AS_OF):
     t = InputTables(spark, base_dir)
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    ts = wall_clock(as_of)
     snaps = t.snapshots
     frames = {
         "raw_inquiry_snapshots": (snaps, {}),

@@ -17,6 +17,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskflow.functions.numeric import wall_clock
 from deskflow.functions.text import matches_blocklist
 from deskflow.operators import classify, ingest, knowledge, profiles, scoring, taxonomy
 from deskflow.operators.tables import checked_broadcast, small_table
@@ -145,7 +146,7 @@ class DeskModel:
     def hint_classifications(self) -> DataFrame:
         return (self.tickets.filter(F.col("hint_category_id").isNotNull())
                 .select("inquiry_id", F.col("hint_category_id").alias("category_id"),
-                        F.lit(self.as_of).cast("timestamp_ntz").alias("classified_at")))
+                        wall_clock(self.as_of).alias("classified_at")))
 
     @cached_property
     def backlog(self) -> DataFrame:
@@ -167,7 +168,7 @@ class DeskModel:
     def promoted(self) -> DataFrame:
         return (self.matches.filter(F.col("matched_category_id").isNotNull())
                 .select("inquiry_id", F.col("matched_category_id").alias("category_id"),
-                        F.lit(self.as_of).cast("timestamp_ntz").alias("classified_at")))
+                        wall_clock(self.as_of).alias("classified_at")))
 
     @cached_property
     def _rules(self) -> list[dict]:
@@ -194,7 +195,7 @@ class DeskModel:
         return (self.tickets.select("inquiry_id", self._label.alias("category_id"))
                 .filter(F.col("category_id").isNotNull())
                 .select("inquiry_id", "category_id",
-                        F.lit(self.as_of).cast("timestamp_ntz").alias("classified_at")))
+                        wall_clock(self.as_of).alias("classified_at")))
 
     @cached_property
     def classified(self) -> DataFrame:

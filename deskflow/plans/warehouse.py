@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from deskflow.functions.numeric import wall_clock
 from deskflow.operators import classify, corpus, ingest, knowledge, profiles, scoring, taxonomy
 from deskflow.operators.tables import checked_broadcast, insert_if_absent
 from deskflow.plans import exports
@@ -254,7 +255,7 @@ def refresh_client_profiles_incremental(spark: SparkSession, base_dir: str,
     the client profile table as the second run left it."""
     root = root or run_folder(spark, "warehouse")
     snaps = InputTables(spark, base_dir).snapshots
-    run_warehouse(spark, base_dir, root, as_of, snaps.filter(F.col("captured_at") < F.lit(cutoff)))
+    run_warehouse(spark, base_dir, root, as_of, snaps.filter(F.col("captured_at") < wall_clock(cutoff)))
     run_warehouse(spark, base_dir, root, as_of, snaps)
     return WarehouseStore(spark, root).current("client_profile")
 
