@@ -64,9 +64,11 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per application).
 
     Jobs whose tasks run Python code (Arrow-batched ``mapInPandas``) need it
-    on every executor; this zips the installed package and adds it with
-    ``addPyFile``, the same as ``spark-submit --py-files``.
+    on every executor. The package is zipped in memory, written into a new
+    folder under the shared work folder and added with ``addPyFile``, the
+    same as ``spark-submit --py-files``.
     """
+    import io
     import os
     import zipfile
 
@@ -74,17 +76,21 @@ def ship_package(spark: SparkSession) -> None:
 
     sc = spark.sparkContext
     flag = "spark.deskflow.shipped"
-    if sc.getConf().get(flag, "") == sc.applicationId or \
-            spark.conf.get(flag, "") == sc.applicationId:
+    if spark.conf.get(flag, "") == sc.applicationId:
         return
     pkg_dir = os.path.dirname(os.path.abspath(deskflow.__file__))
-    out_dir = tempfile.mkdtemp(prefix="deskflow-pkg-")
-    archive = os.path.join(out_dir, "deskflow.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg_dir):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(archive)
+    target = f"{run_folder(spark, 'package')}/deskflow.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, False)
+    out.write(bytearray(buffer.getvalue()))
+    out.close()
+    sc.addPyFile(target)
     spark.conf.set(flag, sc.applicationId)
