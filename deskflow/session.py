@@ -38,21 +38,19 @@ def get_session(master: str | None = None, app_name: str = "deskflow",
 def work_root(spark: SparkSession) -> str:
     """Shared folder for lineage cuts, scratch tables and exports.
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only when that is unset and
-    the session runs in local mode (tests, a laptop) a fresh local folder is
-    made and registered as the checkpoint folder.
+    Uses the cluster's ``spark.checkpoint.dir`` (or a checkpoint folder set on
+    the context). Only when neither is set and the session runs in local mode
+    (tests, a laptop) a fresh local folder is made and set as the context's
+    checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="deskflow-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="deskflow-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, label: str) -> str:

@@ -32,13 +32,22 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
+    if not (session.conf.get("spark.checkpoint.dir", None)
+            or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(scratch)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def scratch_root(spark):
+    """A local folder for files the tests write: the configured checkpoint
+    folder, else a fresh temporary one."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    return root if root and "://" not in root else tempfile.mkdtemp(prefix="deskflow-files-")
+
+
 @pytest.fixture(scope="session")
 def small():
     return data_dir("sf0.001")

@@ -17,8 +17,8 @@ def same(a, b) -> bool:
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_warehouse_rerun_changes_nothing(spark, small):
-    root = tempfile.mkdtemp(prefix="wh-", dir=spark.conf.get("spark.checkpoint.dir"))
+def test_warehouse_rerun_changes_nothing(spark, scratch_root, small):
+    root = tempfile.mkdtemp(prefix="wh-", dir=scratch_root)
     first = {r.table_name: r.rows for r in warehouse.warehouse_refresh_run(spark, small, root).collect()}
     store = warehouse.WarehouseStore(spark, root)
     before = {t: store.current(t) for t in WAREHOUSE_ORDER}
@@ -35,8 +35,8 @@ def test_warehouse_rerun_changes_nothing(spark, small):
         m.overall_rollup.count()
 
 
-def test_incremental_refresh_keeps_first_run_rows(spark, small):
-    root = tempfile.mkdtemp(prefix="wh-", dir=spark.conf.get("spark.checkpoint.dir"))
+def test_incremental_refresh_keeps_first_run_rows(spark, scratch_root, small):
+    root = tempfile.mkdtemp(prefix="wh-", dir=scratch_root)
     snaps = jobs.InputTables(spark, small).snapshots
     cutoff = datetime(2026, 6, 1)
     warehouse.run_warehouse(spark, small, root, captures=snaps.filter(F.col("captured_at") < cutoff))
@@ -71,8 +71,8 @@ def test_export_round_trips(spark, small):
                       "example_tickets.csv": m.classified.count()}
 
 
-def test_staging_stream_restarts_and_redeliveries(spark, small):
-    scratch = tempfile.mkdtemp(prefix="stream-", dir=spark.conf.get("spark.checkpoint.dir"))
+def test_staging_stream_restarts_and_redeliveries(spark, scratch_root, small):
+    scratch = tempfile.mkdtemp(prefix="stream-", dir=scratch_root)
     snaps = jobs.InputTables(spark, small).snapshots
     parts = snaps.randomSplit([0.4, 0.3, 0.3], seed=5)
     state = os.path.join(scratch, "state")
@@ -120,8 +120,8 @@ def test_classifier_held_out_accuracy_and_closed_labels(spark, medium):
     assert labels.count() == m.backlog.count()
 
 
-def test_run_report(spark, small):
-    root = tempfile.mkdtemp(prefix="wh-", dir=spark.conf.get("spark.checkpoint.dir"))
+def test_run_report(spark, scratch_root, small):
+    root = tempfile.mkdtemp(prefix="wh-", dir=scratch_root)
     warehouse.run_warehouse(spark, small, root)
     store = warehouse.WarehouseStore(spark, root)
     report = store.current(warehouse.REPORT_TABLE).collect()

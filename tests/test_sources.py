@@ -9,8 +9,8 @@ from deskflow.plans import warehouse
 from deskflow.sources.tables import read_corpus
 
 
-def test_corpus_csv_keeps_text_exactly(spark):
-    folder = tempfile.mkdtemp(prefix="corpus-", dir=spark.conf.get("spark.checkpoint.dir"))
+def test_corpus_csv_keeps_text_exactly(spark, scratch_root):
+    folder = tempfile.mkdtemp(prefix="corpus-", dir=scratch_root)
     path = os.path.join(folder, "corpus.csv")
     # Made-up corpus rows for the test, with quotes, commas, line breaks and spaces.
     with open(path, "w", encoding="utf-8") as fh:
@@ -26,8 +26,8 @@ def test_corpus_csv_keeps_text_exactly(spark):
     assert rows[2].instruction == "{{Order Number}} ok"
 
 
-def test_refresh_cascade_empties_referring_tables(spark, small):
-    root = tempfile.mkdtemp(prefix="wh-", dir=spark.conf.get("spark.checkpoint.dir"))
+def test_refresh_cascade_empties_referring_tables(spark, scratch_root, small):
+    root = tempfile.mkdtemp(prefix="wh-", dir=scratch_root)
     warehouse.run_warehouse(spark, small, root)
     store = warehouse.WarehouseStore(spark, root)
     cats = store.current("categories")
