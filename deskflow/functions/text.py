@@ -33,7 +33,7 @@ WORD_PATTERN = r"[\p{L}\p{Nd}]+"
 
 def unicode_pattern(pattern: str) -> str:
     """Make a stored (Python-style) pattern behave the same on the JVM."""
-    return "(?dU)" + pattern
+    return "(?idU)" + pattern
 
 
 def blocklist_pattern(roots: list[str] = BLOCKED_ROOTS,
@@ -81,8 +81,10 @@ def has_leak(col: Column) -> Column:
 
 
 def word_set(col: Column) -> Column:
-    """Distinct lower-cased words of the text (NULL stays NULL)."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(col), F.lit(WORD_PATTERN), F.lit(0)))
+    """Distinct words of the text, each lower-cased once found: lower-casing can
+    turn one letter into a letter and a mark (NULL stays NULL)."""
+    words = F.regexp_extract_all(col, F.lit(WORD_PATTERN), F.lit(0))
+    return F.array_distinct(F.transform(words, F.lower))
 
 
 def jaccard_pct(a: Column, b: Column) -> Column:

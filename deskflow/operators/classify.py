@@ -12,12 +12,6 @@ from deskflow.functions.numeric import wall_clock
 from deskflow.functions.text import unicode_pattern
 from deskflow.operators.tables import insert_if_absent
 
-# Ordered rule tables (promotion rules, backlog themes) are parameters, not
-# data; they are read to the driver to build one ordered CASE expression, so
-# their size is checked first.
-MAX_RULES = 10_000
-
-
 def closed_set_hints(captures: DataFrame, categories: DataFrame) -> DataFrame:
     """Captures whose hint equals an allowed category id exactly.
 
@@ -50,10 +44,8 @@ def unclassified(inquiries: DataFrame, classifications: DataFrame) -> DataFrame:
 
 
 def ordered_rules(rules: DataFrame, label_cols: list[str]) -> list[dict]:
-    """The rule rows in ascending priority, after a size check."""
-    n = rules.count()
-    if n > MAX_RULES:
-        raise ValueError(f"{n} rules exceed the limit of {MAX_RULES}")
+    """The rule rows in ascending priority. Rule tables are parameters of a job,
+    written by hand; they become one ordered CASE expression."""
     return [r.asDict() for r in rules.select("priority", "pattern", *label_cols)
             .orderBy("priority").collect()]
 

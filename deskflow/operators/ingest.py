@@ -48,8 +48,8 @@ def new_captures(captures: DataFrame, staged: DataFrame) -> DataFrame:
     return insert_if_absent(staged, valid.dropDuplicates(["snapshot_id"]), ["snapshot_id"])
 
 
-def ticket_summary(captures: DataFrame, allowed: DataFrame, label: Column | None = None
-                   ) -> DataFrame:
+def ticket_summary(captures: DataFrame, allowed: DataFrame, label: Column | None = None,
+                   rule: Column | None = None) -> DataFrame:
     """One row per exact inquiry_id: its canonical columns and its hint label.
 
     The canonical columns come from the latest capture (latest captured_at,
@@ -57,8 +57,11 @@ def ticket_summary(captures: DataFrame, allowed: DataFrame, label: Column | None
     ``hint_category_id`` is the hint of the newest capture whose hint is an
     allowed category id exactly, NULL when no capture qualifies.
 
-    ``allowed`` holds one column ``category_id``; callers pass it broadcast
-    after checking its size. ``label`` may replace the source hint by any
+    ``rule`` gives a category for a capture's text; the latest capture's is
+    returned as ``rule_category_id``. It is computed before the shuffle, so the
+    text itself only moves where a query returns it.
+
+    ``allowed`` holds one column ``category_id``. ``label`` may replace the source hint by any
     Column (for instance a model's prediction); the closed-set check still
     applies to it.
 
@@ -71,7 +74,8 @@ def ticket_summary(captures: DataFrame, allowed: DataFrame, label: Column | None
     if label is not None:
         src = src.withColumn("category_hint", label)
     ok = allowed.select(F.col("category_id").alias("_ok_id"))
-    tagged = src.join(ok, src["category_hint"] == ok["_ok_id"], "left")
+    tagged = src.join(ok, src["category_hint"] == ok["_ok_id"], "left").withColumn(
+        "rule_category_id", F.lit(None).cast("string") if rule is None else rule)
     w = Window.partitionBy("inquiry_id").orderBy(F.col("captured_at").desc(),
                                                 F.col("snapshot_id").desc())
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -80,7 +84,8 @@ def ticket_summary(captures: DataFrame, allowed: DataFrame, label: Column | None
             .withColumn("hint_category_id", F.first("_ok_id", ignorenulls=True).over(whole))
             .filter(F.col("_rn") == 1)
             .select("inquiry_id", "client_name", "topic_text", "agent_id",
-                    F.col("captured_at").alias("opened_at"), "hint_category_id"))
+                    F.col("captured_at").alias("opened_at"), "hint_category_id",
+                    "rule_category_id"))
 
 
 def canonical_candidates(captures: DataFrame) -> DataFrame:
@@ -132,11 +137,13 @@ def approx_daily_inflation(captures: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per capture day: exact distinct captures, HyperLogLog++ ticket estimate.
 
     With ``rsd`` = 1% relative standard error, the estimate stays within 5%
-    of the exact count with overwhelming probability; the sketch is merged
-    map-side, so no ticket id list is ever shuffled whole.
+    of the exact count with overwhelming probability. The exact count is an
+    aggregate of its own: beside it, Spark would keep one sketch per capture.
     """
-    return (captures.groupBy(F.to_date("captured_at").alias("day"))
-            .agg(F.count_distinct("snapshot_id").alias("snapshots"),
-                 F.approx_count_distinct("inquiry_id", rsd).alias("approx_tickets"))
+    day = F.to_date("captured_at").alias("day")
+    exact = captures.groupBy(day).agg(F.count_distinct("snapshot_id").alias("snapshots"))
+    rough = captures.groupBy(day).agg(
+        F.approx_count_distinct("inquiry_id", rsd).alias("approx_tickets"))
+    return (exact.join(rough, "day")
             .withColumn("inflation",
                         F.try_divide(F.col("snapshots").cast("double"), F.col("approx_tickets"))))

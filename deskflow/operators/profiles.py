@@ -8,9 +8,13 @@ a top-k window that Spark trims on the map side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskflow.functions.numeric import wall_clock
+
 TOP_CATEGORIES = 3
 EXAMPLES_PER_CATEGORY = 6
 TOP_CLIENTS = 5
@@ -127,3 +131,26 @@ def flatten_catalog(catalog: DataFrame) -> DataFrame:
     """The inverse of ``catalog_documents``: one row per listed category."""
     return (catalog.select("class_id", "class_name", F.inline("categories"))
             .select("class_id", "class_name", "category_id", "category_name", "traffic"))
+
+
+def backlog_aging(backlog: DataFrame, as_of: datetime, bounds: tuple[int, int, int] = (7, 30, 90)
+                  ) -> DataFrame:
+    """Uncategorized tickets per client by age in days at ``as_of``.
+
+    Each age class starts at exactly its lower bound. Tickets opened after
+    ``as_of`` count as youngest.
+    """
+    first, second, third = bounds
+    opened = F.col("opened_at")
+
+    def before(days: int) -> Column:
+        """Whether the ticket is at least ``days`` old."""
+        return opened <= wall_clock(as_of - timedelta(days=days))
+
+    return backlog.groupBy("client_name").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count_if(~before(first)).alias(f"under_{first}_days"),
+        F.count_if(before(first) & ~before(second)).alias(f"days_{first}_to_{second}"),
+        F.count_if(before(second) & ~before(third)).alias(f"days_{second}_to_{third}"),
+        F.count_if(before(third)).alias(f"over_{third}_days"),
+        F.min(opened).alias("oldest_opened_at"))

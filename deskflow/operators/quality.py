@@ -5,6 +5,9 @@ from __future__ import annotations
 
 from functools import reduce
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +24,15 @@ def _report(df: DataFrame, table: str, check: str, column: str, value: Column) -
 
 
 def duplicate_keys(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
-    """Keys shared by two or more distinct rows; rows counts distinct rows."""
+    """Keys shared by two or more distinct rows; rows counts distinct rows.
+
+    Keys are counted first, so whole rows move only for keys that repeat.
+    """
     value = F.concat_ws("|", *[F.col(k).cast("string") for k in keys])
-    per_key = (df.distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    repeated = (df.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).count()
+                .filter(F.col("count") > 1))
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    per_key = (df.join(repeated, same, "left_semi").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
                .filter(F.col("rows") >= 2))
     return per_key.select(F.lit(table).alias("table_name"), F.lit("primary_key").alias("check"),
                           F.lit("|".join(keys)).alias("column_name"),

@@ -7,7 +7,7 @@ other operator works on cells, one row per agent and category.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskflow.functions.numeric import (band, from_tenths, half_up_int_from_tenths,
@@ -339,3 +339,29 @@ def scorecard_documents(agents: DataFrame, cells: DataFrame, accuracy: DataFrame
              for m in MARK_CRITERIA]
     return base.select("agent_id", "name", "role", F.col("total_n").alias("sample_total"),
                        "autofail_categories", F.array(*crit).alias("criteria"))
+
+
+def score_trend(classified: DataFrame, log: DataFrame, min_sample: int = MIN_SAMPLE) -> DataFrame:
+    """Tickets and gated score per agent, category and month of ``opened_at``.
+
+    The judgment in force in a month is the latest one made before the month
+    ends, from a log of dated judgments. The log is first reduced to the latest
+    per month, so the running pick sees one row per pair and month.
+    """
+    pair = ["agent_id", "category_id", "month"]
+
+    def month(column: str) -> Column:
+        return F.trunc(F.to_date(column), "month").alias("month")
+
+    cells = (classified.filter(F.col("agent_id").isNotNull())
+             .groupBy("agent_id", "category_id", month("opened_at")).agg(F.count(F.lit(1)).alias("n")))
+    judged = log.groupBy("agent_id", "category_id", month("assessed_at")).agg(
+        F.max_by(F.struct("accuracy_pct", "autofail"), F.struct("assessed_at", "assessment_id"))
+        .alias("judgment"))
+    until = Window.partitionBy("agent_id", "category_id").orderBy("month")
+    in_force = F.last("judgment", ignorenulls=True).over(until)
+    autofail = F.coalesce(F.col("in_force.autofail"), F.lit(False))
+    usable = F.when((F.col("n") >= min_sample) & ~autofail, F.col("in_force.accuracy_pct"))
+    return (cells.join(judged, pair, "full_outer").withColumn("in_force", in_force)
+            .filter(F.col("n").isNotNull())
+            .select(*pair, "n", autofail.alias("autofail"), usable.alias("usable_score")))

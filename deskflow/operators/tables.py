@@ -69,36 +69,6 @@ def latest_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-# Largest dimension (in rows) that is broadcast to every task. Above it the
-# join falls back to a shuffle join, which scales with the data.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def small_table(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """A dimension computed once and held as a broadcast local table when it
-    has at most ``max_rows`` rows, else ``df``.
-
-    Later plans then see a constant table: it is broadcast into joins and
-    not recomputed in every branch that uses it.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return df
-    # A table built from collected rows carries no size estimate, so the
-    # planner would shuffle the large side to join it; the checked bound
-    # makes the broadcast explicit instead.
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``.
-
-    The count runs one small job over the dimension, so the broadcast side has
-    a measured bound rather than an estimate.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 # Consecutive order values per bucket of the two-level scan.
 SEQ_BUCKET = 1 << 20
 
@@ -148,17 +118,12 @@ def global_ordinal(df: DataFrame, order_col: str, bucket: int = SEQ_BUCKET) -> D
         "_all", "_none", "prev_value")
 
 
-def insert_if_absent_batch(target: DataFrame, batch: DataFrame, keys: list[str],
-                           max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``insert_if_absent`` for a small incoming batch against a large table.
+def insert_if_absent_batch(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """``insert_if_absent`` for an incoming batch against a large table.
 
-    The batch's keys (checked against ``max_rows``) are broadcast, and only the
-    stored keys that match them are read from ``target``: the large table is
-    scanned once (key columns only) and never shuffled. Above the bound it is
-    the plain anti join.
+    Only the stored keys that the batch holds take part in the anti join. Spark
+    sends the batch's keys to the stored table where they are few, and shuffles
+    both sides' key columns where they are many.
     """
-    batch_keys = batch.select(*keys).distinct()
-    if batch_keys.count() > max_rows:
-        return insert_if_absent(target, batch, keys)
-    known = target.select(*keys).join(F.broadcast(batch_keys), keys, "left_semi")
+    known = target.select(*keys).join(batch.select(*keys).distinct(), keys, "left_semi")
     return batch.join(known, keys, "left_anti")

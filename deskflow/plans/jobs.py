@@ -103,6 +103,18 @@ def backlog_digest(spark, base_dir):
     return classify.backlog_digest(m.remaining_backlog, m.inputs.themes)
 
 
+def backlog_aging(spark, base_dir):
+    """Uncategorized tickets per client by age, to prioritise the backlog."""
+    m = model(spark, base_dir)
+    return profiles.backlog_aging(m.remaining_backlog, m.as_of)
+
+
+def agent_score_trend(spark, base_dir):
+    """Monthly volume and score per agent and category, as judged by then."""
+    m = model(spark, base_dir)
+    return scoring.score_trend(m.classified, m.inputs.assessment_log)
+
+
 def category_traffic(spark, base_dir):
     return model(spark, base_dir).traffic
 

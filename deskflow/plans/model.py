@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from deskflow.functions.numeric import wall_clock
 from deskflow.functions.text import matches_blocklist
 from deskflow.operators import classify, ingest, knowledge, profiles, scoring, taxonomy
-from deskflow.operators.tables import checked_broadcast, small_table
+from deskflow.sources.runs import written
 from deskflow.sources.tables import InputTables
 
 # Wall clock of a run, written into audit columns; an argument of every job
@@ -28,11 +28,6 @@ from deskflow.sources.tables import InputTables
 DEFAULT_AS_OF = datetime(2026, 9, 1, 0, 0, 0)
 
 
-# Small dimensions (the category list, the articles) already computed in this
-# application, keyed by the metadata of the input files they come from.
-_DIMENSIONS: dict[tuple, DataFrame] = {}
-
-
 def empty(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -48,16 +43,6 @@ class DeskModel:
         self.label = label
         self._captures = captures
 
-    def _dimension(self, name: str, tables: tuple[str, ...], build) -> DataFrame:
-        """``small_table(build())``, computed once per application and inputs."""
-        key = (self.spark.sparkContext.applicationId, name, self.inputs.base_dir,
-               self.as_of, self.inputs.fingerprint(*tables))
-        hit = _DIMENSIONS.get(key)
-        if hit is None:
-            hit = small_table(build())
-            _DIMENSIONS[key] = hit
-        return hit
-
     # ---- corpus and taxonomy -------------------------------------------
 
     @cached_property
@@ -73,21 +58,17 @@ class DeskModel:
     @cached_property
     def seeded(self) -> DataFrame:
         """Categories of the corpus, before any promotion."""
-        return self._dimension(
-            "seeded", ("source_dialogs", "class_codes"),
-            lambda: taxonomy.seed_taxonomy(self.inputs.dialogs, self.inputs.class_codes))
+        return written(taxonomy.seed_taxonomy(self.inputs.dialogs, self.inputs.class_codes), "seeded")
 
     @cached_property
     def allowed(self) -> DataFrame:
-        """The closed label set, broadcast after a size check."""
-        return checked_broadcast(self.seeded.select("category_id"))
+        """The closed label set."""
+        return self.seeded.select("category_id")
 
     @cached_property
     def categories(self) -> DataFrame:
         """Seeded categories plus the promotion rules' categories."""
-        return self._dimension(
-            "categories", ("source_dialogs", "class_codes", "promotion_rules"),
-            lambda: taxonomy.with_rule_categories(self.seeded, self.inputs.rules))
+        return written(taxonomy.with_rule_categories(self.seeded, self.inputs.rules), "categories")
 
     @cached_property
     def routes(self) -> DataFrame:
@@ -122,21 +103,19 @@ class DeskModel:
 
     @cached_property
     def articles(self) -> DataFrame:
-        """One article per category: held as a local table after a size check,
-        since every knowledge-base query joins it."""
-        def build():
-            before = self._articles_before_promotion
-            return before.unionByName(
-                knowledge.promoted_articles(self.inputs.rules, before, self.as_of))
-        return self._dimension("articles", ("source_dialogs", "class_codes", "promotion_rules"),
-                               build)
+        """One article per category, written once: every knowledge-base query
+        joins it several times."""
+        before = self._articles_before_promotion
+        return written(before.unionByName(
+            knowledge.promoted_articles(self.inputs.rules, before, self.as_of)), "articles")
 
     # ---- tickets and classifications ------------------------------------
 
     @cached_property
     def tickets(self) -> DataFrame:
-        """One row per ticket: canonical columns and the hint label."""
-        return ingest.ticket_summary(self.captures, self.allowed, self.label)
+        """One row per ticket: canonical columns, the hint label and the first
+        promotion rule that matches its text."""
+        return ingest.ticket_summary(self.captures, self.allowed, self.label, self._first_rule)
 
     @cached_property
     def inquiries(self) -> DataFrame:
@@ -161,7 +140,7 @@ class DeskModel:
     @cached_property
     def remaining_backlog(self) -> DataFrame:
         """Backlog tickets that no promotion rule matches."""
-        return (self.tickets.filter(F.col("hint_category_id").isNull() & self._rule_hit.isNull())
+        return (self.tickets.filter(F.col("hint_category_id").isNull() & F.col("rule_category_id").isNull())
                 .select(*ingest.CANONICAL_COLUMNS))
 
     @cached_property
@@ -175,15 +154,15 @@ class DeskModel:
         return classify.ordered_rules(self.inputs.rules, ["category_id"])
 
     @property
-    def _rule_hit(self) -> Column:
-        """The category of the first promotion rule matching the ticket text."""
+    def _first_rule(self) -> Column:
+        """The category of the first promotion rule matching a capture's text."""
         return (classify.first_match(F.col("topic_text"), self._rules, ["category_id"])
                 .getField("category_id") if self._rules else F.lit(None).cast("string"))
 
     @property
     def _label(self) -> Column:
         """A ticket's final label: its hint, else the first matching rule."""
-        return F.coalesce(F.col("hint_category_id"), self._rule_hit)
+        return F.coalesce(F.col("hint_category_id"), F.col("rule_category_id"))
 
     @cached_property
     def classifications(self) -> DataFrame:
@@ -210,16 +189,16 @@ class DeskModel:
 
     @cached_property
     def cells(self) -> DataFrame:
-        """Score cells, one per (agent, category): collected once per query
-        when under the size bound, since every scoring view reads them."""
-        return small_table(scoring.score_cells(self.classified, self.inputs.assessments))
+        """Score cells, one per (agent, category): written once per query,
+        since every scoring view reads them."""
+        return written(scoring.score_cells(self.classified, self.inputs.assessments), "cells")
 
     @cached_property
     def hint_cells(self) -> DataFrame:
         """Score cells counting hint labels only, before any promotion."""
         tickets = (self.tickets.filter(F.col("hint_category_id").isNotNull())
                    .select("agent_id", F.col("hint_category_id").alias("category_id")))
-        return small_table(scoring.score_cells(tickets, self.inputs.assessments))
+        return written(scoring.score_cells(tickets, self.inputs.assessments), "cells")
 
     @cached_property
     def gated(self) -> DataFrame:
@@ -280,9 +259,7 @@ class DeskModel:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return self._dimension(
-            "enriched", ("source_dialogs", "class_codes", "promotion_rules", "kb_content"),
-            lambda: knowledge.enrich_articles(self.articles, self.inputs.kb_content))
+        return written(knowledge.enrich_articles(self.articles, self.inputs.kb_content), "enriched")
 
     @cached_property
     def valid_events(self) -> DataFrame:

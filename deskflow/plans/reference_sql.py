@@ -238,6 +238,24 @@ SELECT t.theme, t.priority, (SELECT count(*) FROM themed h WHERE h.theme = t.the
 FROM backlog_themes t
 UNION ALL SELECT 'other', NULL, count(*) FROM themed WHERE theme IS NULL
 UNION ALL SELECT 'total', NULL, count(*) FROM rest""".replace("\n, rest", "rest", 1))
+BACKLOG_AGING = _with("""
+SELECT client_name, count(*) AS tickets,
+       count(*) FILTER (WHERE age < INTERVAL 7 DAY) AS under_7_days,
+       count(*) FILTER (WHERE age >= INTERVAL 7 DAY AND age < INTERVAL 30 DAY) AS days_7_to_30,
+       count(*) FILTER (WHERE age >= INTERVAL 30 DAY AND age < INTERVAL 90 DAY) AS days_30_to_90,
+       count(*) FILTER (WHERE age >= INTERVAL 90 DAY) AS over_90_days, min(opened_at) AS oldest_opened_at
+FROM (SELECT b.*, %s - b.opened_at AS age FROM backlog b JOIN matched m USING (inquiry_id)
+      WHERE m.matched_category_id IS NULL)
+GROUP BY client_name""" % AS_OF)
+AGENT_SCORE_TREND = _with("""
+SELECT c.agent_id, c.category_id, c.month, c.n, coalesce(j.autofail, false) AS autofail,
+       CASE WHEN c.n >= 15 AND NOT coalesce(j.autofail, false) THEN j.accuracy_pct END AS usable_score
+FROM (SELECT t.agent_id, l.category_id, CAST(date_trunc('month', t.opened_at) AS DATE) AS month, count(*) AS n
+      FROM tickets t JOIN labels l USING (inquiry_id) WHERE t.agent_id IS NOT NULL GROUP BY ALL) c
+LEFT JOIN LATERAL (
+  SELECT q.accuracy_pct, q.autofail FROM qa_assessment_log q
+  WHERE q.agent_id = c.agent_id AND q.category_id = c.category_id AND q.assessed_at < c.month + INTERVAL 1 MONTH
+  ORDER BY q.assessed_at DESC, q.assessment_id DESC LIMIT 1) j ON true""")
 VOLUME_BY_CLASS = _with(
     "SELECT s.class_name, count(*) AS tickets FROM hints h JOIN seeded s USING (category_id) "
     "GROUP BY s.class_name")

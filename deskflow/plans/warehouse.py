@@ -1,9 +1,9 @@
 """The warehouse job: every table built in order and stored as Parquet.
 
-Each table is a folder of versions. A run writes a new version of a table
-and never rewrites one that may be read; a version is complete when Spark's
-committer has written its ``_SUCCESS`` marker, and readers take the newest
-complete version. A run that stops midway leaves at most an incomplete
+Each table is a folder of versions. Captures, quarantined rows, tickets and
+labels only gain rows, so a run adds a folder with the new ones; the other tables
+are written whole as a new version. A folder is complete when Spark's committer
+has written its ``_SUCCESS`` marker, and readers take complete folders only. A run that stops midway leaves at most an incomplete
 version behind, which readers skip, and a rerun completes the job: every
 step is insert-if-absent or a deterministic replace, so the rerun reaches the
 same tables.
@@ -22,12 +22,13 @@ from pyspark.sql import types as T
 
 from deskflow.functions.numeric import wall_clock
 from deskflow.operators import classify, corpus, ingest, knowledge, profiles, scoring, taxonomy
-from deskflow.operators.tables import checked_broadcast, insert_if_absent
+from deskflow.operators.tables import insert_if_absent
 from deskflow.plans import exports
 from deskflow.plans.model import DEFAULT_AS_OF
 from deskflow.schemas import INPUT_SCHEMAS, WAREHOUSE_ORDER, WAREHOUSE_SCHEMAS
 from deskflow.session import run_folder
 from deskflow.sources.exports import _fs
+from deskflow.sources.runs import written
 from deskflow.sources.tables import InputTables
 
 QUARANTINE_TABLE = "raw_inquiry_quarantine"
@@ -53,41 +54,52 @@ class WarehouseStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _versions(self, table: str) -> list[tuple[int, bool]]:
+    def _versions(self, table: str) -> list[tuple[int, str, bool]]:
+        """(number, folder name, complete) of every write; a name starts with
+        ``v`` for a whole table and with ``a`` for appended rows."""
         fs, path, jvm = _fs(self.spark, f"{self.root}/{table}")
         if not fs.exists(path):
             return []
         out = []
         for status in fs.listStatus(path):
             name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
+            if status.isDirectory() and name[0] in "va" and name[1:].isdigit():
                 done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-                out.append((int(name[1:]), done))
+                out.append((int(name[1:]), name, done))
         return sorted(out)
 
-    def current_path(self, table: str) -> str | None:
-        done = [v for v, ok in self._versions(table) if ok]
-        return f"{self.root}/{table}/v{done[-1]:08d}" if done else None
+    def current_paths(self, table: str) -> list[str]:
+        """The newest whole version and what was appended since, complete writes only."""
+        done = [name for _, name, ok in self._versions(table) if ok]
+        whole = max((i for i, name in enumerate(done) if name[0] == "v"), default=0)
+        return [f"{self.root}/{table}/{name}" for name in done[whole:]]
 
     def current(self, table: str) -> DataFrame:
-        """The newest complete version, or an empty table with its schema."""
+        """The table as the last complete write left it; empty before the first."""
         schema = TABLE_SCHEMAS[table]
-        path = self.current_path(table)
-        if path is None:
+        paths = self.current_paths(table)
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def write(self, table: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version and return it read back."""
+    def _write(self, table: str, df: DataFrame, kind: str) -> str:
         versions = self._versions(table)
-        nxt = (versions[-1][0] + 1) if versions else 1
-        path = f"{self.root}/{table}/v{nxt:08d}"
+        path = f"{self.root}/{table}/{kind}{versions[-1][0] + 1 if versions else 1:08d}"
         schema = TABLE_SCHEMAS.get(table)
-        if schema is None:
-            df.write.parquet(path)
-            return self.spark.read.parquet(path)
-        df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.parquet(path)
-        return self.spark.read.schema(schema).parquet(path)
+        if schema is not None:
+            df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        df.write.parquet(path)
+        return path
+
+    def write(self, table: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the whole table and return it read back."""
+        path, schema = self._write(table, df, "v"), TABLE_SCHEMAS.get(table)
+        return (self.spark.read if schema is None else self.spark.read.schema(schema)).parquet(path)
+
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` without rewriting stored ones; returns the whole table."""
+        self._write(table, rows, "a")
+        return self.current(table)
 
     def refresh(self, table: str, df: DataFrame, cascade: bool = False) -> DataFrame:
         """Replace ``table`` with ``df``. With ``cascade``, the tables whose rows
@@ -124,7 +136,7 @@ def run_warehouse(spark: SparkSession, base_dir: str, root: str,
     cur = {name: store.current(name) for name in WAREHOUSE_ORDER}
 
     seeded = taxonomy.seed_taxonomy(t.dialogs, t.class_codes)
-    allowed = checked_broadcast(seeded.select("category_id"))
+    allowed = seeded.select("category_id")
 
     # Taxonomy: seeded categories upserted (only names change), then rules.
     merged = taxonomy.merge_categories(cur["categories"], seeded)
@@ -138,22 +150,18 @@ def run_warehouse(spark: SparkSession, base_dir: str, root: str,
     store.write("category_prompt_map", routes.unionByName(rule_routes))
 
     # Staging: every new valid capture once; invalid rows quarantined.
-    valid, quarantine = ingest.split_valid(feed)
-    staged_now = cur["raw_inquiry_snapshots"]
-    staged = store.write("raw_inquiry_snapshots", staged_now.unionByName(
-        insert_if_absent(staged_now, valid.dropDuplicates(["snapshot_id"]), ["snapshot_id"])))
-    store.write(QUARANTINE_TABLE, quarantine)
+    staged = stage_feed(spark, store, feed)
 
     # Canonical tickets: insert-if-absent from the latest capture.
-    summary = ingest.ticket_summary(staged, allowed)
-    inquiries = store.write("inquiries", cur["inquiries"].unionByName(insert_if_absent(
-        cur["inquiries"], summary.select(*ingest.CANONICAL_COLUMNS), ["inquiry_id"])))
+    summary = written(ingest.ticket_summary(staged, allowed), "ticket-summary")
+    inquiries = store.append("inquiries", insert_if_absent(
+        cur["inquiries"], summary.select(*ingest.CANONICAL_COLUMNS), ["inquiry_id"]))
 
     # Classifications: hints for pending tickets, then promotion of the rest.
-    after_hints = cur["classifications"].unionByName(
-        classify.classify_pending(summary, inquiries, cur["classifications"], as_of))
-    backlog = classify.unclassified(inquiries, after_hints)
-    classifications = store.write("classifications", after_hints.unionByName(
+    hinted = written(classify.classify_pending(summary, inquiries, cur["classifications"], as_of),
+                     "hint-labels")
+    backlog = classify.unclassified(inquiries, cur["classifications"].unionByName(hinted))
+    classifications = store.append("classifications", hinted.unionByName(
         classify.promoted_labels(backlog, t.rules, as_of)))
 
     # Articles: slots, bodies from the corpus, then promoted placeholders.
@@ -264,11 +272,10 @@ def stage_feed(spark: SparkSession, store: WarehouseStore, feed: DataFrame) -> D
     """Append each new valid capture of ``feed`` to staging once; quarantine
     the invalid rows. Returns the staging table after the write."""
     valid, quarantine = ingest.split_valid(feed)
-    staged_now = store.current("raw_inquiry_snapshots")
-    staged = store.write("raw_inquiry_snapshots", staged_now.unionByName(
-        insert_if_absent(staged_now, valid.dropDuplicates(["snapshot_id"]), ["snapshot_id"])))
-    store.write(QUARANTINE_TABLE, quarantine)
-    return staged
+    store.append(QUARANTINE_TABLE, quarantine.subtract(store.current(QUARANTINE_TABLE)))
+    return store.append("raw_inquiry_snapshots", insert_if_absent(
+        store.current("raw_inquiry_snapshots"), valid.dropDuplicates(["snapshot_id"]),
+        ["snapshot_id"]))
 
 
 def ingest_ticket_snapshots(spark: SparkSession, base_dir: str, root: str | None = None
@@ -288,7 +295,7 @@ def ingest_uncategorized_backlog(spark: SparkSession, base_dir: str, root: str |
     known = store.current("inquiries")
     to_stage, to_insert = ingest.ingest_backlog(InputTables(spark, base_dir).snapshots,
                                                 staged_now, known)
-    store.write("raw_inquiry_snapshots", staged_now.unionByName(to_stage))
-    inserted = store.write("inquiries", known.unionByName(to_insert)).join(
-        to_insert.select("inquiry_id"), "inquiry_id", "left_semi")
+    store.append("raw_inquiry_snapshots", to_stage)
+    inserted = written(to_insert, "backlog-tickets")
+    store.append("inquiries", inserted)
     return inserted.withColumn("category_hint", F.lit(ingest.BACKLOG_HINT))

@@ -44,6 +44,9 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
     "reply_drafts": _schema(
         ("draft_id", L), ("inquiry_id", S), ("category_id", S), ("question", S),
         ("draft", S), ("agent_reply", S), ("reference_answer", S)),
+    "qa_assessment_log": _schema(
+        ("assessment_id", L), ("agent_id", S), ("category_id", S), ("accuracy_pct", PCT),
+        ("autofail", B), ("assessed_at", TS)),
 }
 
 # ---- warehouse --------------------------------------------------------------

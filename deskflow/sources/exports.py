@@ -30,7 +30,10 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "lineSep": "\n",
 }
-READ_OPTIONS = {**CSV_OPTIONS, "header": "true", "multiLine": "true", "mode": "FAILFAST"}
+# Reading tells "" from an empty field: NULL is the absence of any text, for which
+# the parser needs a mark that no text holds.
+READ_OPTIONS = {**CSV_OPTIONS, "header": "true", "multiLine": "true", "mode": "FAILFAST",
+                "emptyValue": "", "nullValue": "\x00"}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -59,7 +62,7 @@ def write_single_csv(df: DataFrame, path: str) -> str:
     _, parts_path, _ = _fs(spark, parts_dir)
     parts = sorted((s.getPath() for s in fs.listStatus(parts_path)
                     if s.getPath().getName().startswith("part-")),
-                   key=lambda p: p.getName())
+                   key=lambda p: int(p.getName().split("-")[1]))
     header = bytearray(_csv_header(df.columns).encode("utf-8"))
     out = fs.create(target, False)
     out.write(header)

@@ -51,19 +51,6 @@ class InputTables:
         self.spark = spark
         self.base_dir = base_dir
 
-    def fingerprint(self, *names: str) -> tuple:
-        """(path, bytes, files, modification time) of each named table, from
-        file-system metadata only; it changes when a table is rewritten."""
-        sc = self.spark.sparkContext
-        out = []
-        for name in names:
-            path = sc._jvm.org.apache.hadoop.fs.Path(f"{self.base_dir.rstrip('/')}/{name}.parquet")
-            fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
-            summary = fs.getContentSummary(path)
-            out.append((name, summary.getLength(), summary.getFileCount(),
-                        fs.getFileStatus(path).getModificationTime()))
-        return tuple(out)
-
     def _read(self, name: str) -> DataFrame:
         return read_input(self.spark, self.base_dir, name)
 
@@ -95,6 +82,10 @@ class InputTables:
     def assessments(self) -> DataFrame:
         return self._read("qa_assessments")
 
+    @cached_property
+    def assessment_log(self) -> DataFrame:
+        return self._read("qa_assessment_log")
+
     @cached_property
     def marks(self) -> DataFrame:
         return self._read("criterion_marks")
@@ -122,6 +113,8 @@ class InputTables:
 CORPUS_CSV_OPTIONS = {
     "header": "true", "multiLine": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "mode": "FAILFAST",
+    # A quoted empty field is empty text; only a field without quotes is NULL.
+    "emptyValue": "", "nullValue": "\x00",
 }
 
 

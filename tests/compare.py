@@ -8,7 +8,8 @@ from decimal import Decimal
 
 INPUT_TABLES = ["inquiry_snapshots", "source_dialogs", "class_codes", "promotion_rules",
                 "backlog_themes", "support_agents", "qa_assessments", "criterion_marks",
-                "kb_content", "shared_blocks", "kb_events", "reply_drafts"]
+                "kb_content", "shared_blocks", "kb_events", "reply_drafts",
+                "qa_assessment_log"]
 
 
 def norm(v):
