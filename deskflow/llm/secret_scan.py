@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskflow.llm.runs import append_run, read_runs
+from deskflow.sources.runs import append_run, read_runs
 
 
 @dataclass(frozen=True)
