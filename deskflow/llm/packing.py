@@ -32,9 +32,9 @@ SCHEMA = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bi
 # str.split() takes these control characters for white space, the tokenizer does not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 WORDS = re.compile(r"[^ \t\n\r\f\v]+")
-# How the tokenizer splits lower-cased text whose characters end at LAST_LATIN:
+# How the tokenizer splits lower-cased text without characters from BEYOND:
 # contractions, runs of letters, single digits, runs of anything else.
-LAST_LATIN = "\u017f"
+BEYOND = re.compile("[^\0-\u017f]")
 WHOLE = "\uffff"  # marks a word for the whole tokenizer; no text holds this code point
 LATIN = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\xaa\xb5\xba\xdf-\xf6\xf8-\u017f]+|[0-9\xb2\xb3\xb9\xbc-\xbe]"
                    "|[^ \\t\\n\\r\\f\\v\x85\xa00-9\xb2\xb3\xb9\xbc-\xbea-z\xaa\xb5\xba\xdf-\xf6\xf8-\u017f]+")
@@ -55,14 +55,17 @@ class WordEncoder:
             plain = [part for part in parts if not part.startswith(WHOLE)]
             ids, counts = merger.merge([part.encode() for part in plain])
             data, ends = ids.astype("<u4").tobytes(), (np.cumsum(counts) * ITEM).tolist()
-            found = dict(zip(plain, (data[a:b] for a, b in zip([0, *ends], ends))))
+            pieces = [data[a:b] for a, b in zip([0, *ends], ends)]
+            if len(plain) == len(parts):
+                return pieces
+            found = dict(zip(plain, pieces, strict=True))
             return [found[part] if part in found else self.whole(part[1:]) for part in parts]
 
         self.words = WordTable(self.parts_of, encode, b"".join)
 
     @staticmethod
     def parts_of(word: str) -> list[str]:
-        if "<|" in word or max(word) > LAST_LATIN:
+        if "<|" in word or not word.isascii() and BEYOND.search(word):
             return [WHOLE + word]
         return LATIN.findall(word.lower())
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable
+from itertools import chain
 
 import regex
 
@@ -35,7 +36,7 @@ class WordTable(dict):
     """Results per word, computed for all new words of a batch at once.
 
     ``parts_of`` splits a word into parts, ``encode`` gives one result per part
-    and ``join`` makes a word's result of them. Words and parts of earlier
+    and ``join`` makes a word's result of several. Words and parts of earlier
     batches are kept up to ``entries`` each, then dropped together, so memory
     follows that bound or the words of one batch.
     """
@@ -50,10 +51,11 @@ class WordTable(dict):
         if len(self) > self.entries or len(self.parts) > self.entries:
             self.clear()
             self.parts.clear()
-        new = {word: self.parts_of(word) for word in words if word not in self}
-        parts = list({part for parts in new.values() for part in parts} - self.parts.keys())
+        new = list(words - self.keys())
+        split = list(map(self.parts_of, new))
+        parts = list(set(chain.from_iterable(split)) - self.parts.keys())
         if parts:
             self.parts.update(zip(parts, self.encode(parts), strict=True))
         known, join = self.parts.__getitem__, self.join
-        for word, own in new.items():
-            self[word] = join(map(known, own))
+        for word, own in zip(new, split, strict=True):
+            self[word] = known(own[0]) if len(own) == 1 else join(map(known, own))
