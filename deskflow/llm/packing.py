@@ -61,7 +61,7 @@ class WordEncoder:
             found = dict(zip(plain, pieces, strict=True))
             return [found[part] if part in found else self.whole(part[1:]) for part in parts]
 
-        self.words = WordTable(self.parts_of, encode, b"".join)
+        self.words = WordTable(self.parts_of, encode, b"".join, entries=800_000)
 
     @staticmethod
     def parts_of(word: str) -> list[str]:
