@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,8 +39,8 @@ def work_root(spark: SparkSession) -> str:
 
     Uses the cluster's ``spark.checkpoint.dir`` (or a checkpoint folder set on
     the context). Only when neither is set and the session runs in local mode
-    (tests, a laptop) a fresh local folder is made and set as the context's
-    checkpoint folder.
+    (tests, a laptop) a new folder under the session's warehouse is set as the
+    context's checkpoint folder.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -49,7 +48,7 @@ def work_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="deskflow-"))
+    sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work")
     return sc.getCheckpointDir().rstrip("/")
 
 
