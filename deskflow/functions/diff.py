@@ -10,7 +10,9 @@ the new one.
 
 from __future__ import annotations
 
+import math
 import re
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -21,25 +23,37 @@ def tokens(text: str | None) -> list[str]:
     return TOKEN_RE.findall(text or "")
 
 
-def _suffix_lcs(a: list[int], b: list[int]) -> np.ndarray:
-    """L[i, j] = LCS length of a[i:] and b[j:], built row by row.
+def _rows_above(below: np.ndarray, a: list[int], b: np.ndarray) -> np.ndarray:
+    """LCS lengths of a[i:] and b[j:] for every i and j, continued from ``below``,
+    the row that follows the last token of ``a``.
 
     Row i is the running maximum, from the right, of
-    max(L[i+1, j], L[i+1, j+1] + 1 where a[i] == b[j]).
+    max(row[i+1, j], row[i+1, j+1] + 1 where a[i] == b[j]).
     """
-    n, m = len(a), len(b)
-    dtype = np.uint16 if min(n, m) < 65535 else np.uint32
-    table = np.zeros((n + 1, m + 1), dtype=dtype)
-    bv = np.asarray(b, dtype=np.int64)
-    for i in range(n - 1, -1, -1):
-        below = table[i + 1]
-        cand = below[:m].copy()
-        hit = bv == a[i]
-        cand[hit] = np.maximum(cand[hit], below[1:][hit] + 1)
-        table[i, :m] = np.maximum.accumulate(cand[::-1])[::-1]
+    table = np.zeros((len(a) + 1, len(below)), below.dtype)
+    table[-1] = below
+    for i in range(len(a) - 1, -1, -1):
+        best, hit = table[i + 1, :-1].copy(), b == a[i]
+        best[hit] = np.maximum(best[hit], table[i + 1, 1:][hit] + 1)
+        table[i, :-1] = np.maximum.accumulate(best[::-1])[::-1]
     return table
 
 
+def _suffix_lcs(a: list[int], b: list[int]) -> Iterator[np.ndarray]:
+    """The table of suffix LCS lengths in stretches of rows, from the top.
+
+    Only the first row of each stretch is kept; a stretch is computed again when
+    it is needed. Memory follows the square root of ``a`` times ``b``.
+    """
+    size, other = math.isqrt(len(a)) + 1, np.asarray(b, np.int64)
+    starts = range(0, len(a), size)
+    kept = [np.zeros(len(b) + 1, np.uint16 if min(len(a), len(b)) < 65535 else np.uint32)]
+    for start in reversed(starts[1:]):
+        kept.append(_rows_above(kept[-1], a[start:start + size], other)[0].copy())
+    for start in starts:
+        yield _rows_above(kept.pop(), a[start:start + size], other)
+
+
 def diff_tokens(old: str | None, new: str | None) -> list[tuple[str, str]]:
     """[(op, token)] turning ``old`` into ``new``; op is keep, delete or insert."""
     a, b = tokens(old), tokens(new)
@@ -53,19 +67,22 @@ def diff_tokens(old: str | None, new: str | None) -> list[tuple[str, str]]:
         ids: dict[str, int] = {}
         ai = [ids.setdefault(t, len(ids)) for t in a]
         bi = [ids.setdefault(t, len(ids)) for t in b]
-        table = _suffix_lcs(ai, bi)
         i = j = 0
-        while i < len(a) and j < len(b):
-            if ai[i] == bi[j]:
-                steps.append(("keep", a[i]))
-                i += 1
-                j += 1
-            elif table[i + 1, j] >= table[i, j + 1]:
-                steps.append(("delete", a[i]))
-                i += 1
-            else:
-                steps.append(("insert", b[j]))
-                j += 1
+        for table in _suffix_lcs(ai, bi):
+            top, end = i, i + len(table) - 1
+            while i < end and j < len(b):
+                if ai[i] == bi[j]:
+                    steps.append(("keep", a[i]))
+                    i += 1
+                    j += 1
+                elif table[i + 1 - top, j] >= table[i - top, j + 1]:
+                    steps.append(("delete", a[i]))
+                    i += 1
+                else:
+                    steps.append(("insert", b[j]))
+                    j += 1
+            if j == len(b):
+                break
         a, b = a[i:], b[j:]
     steps.extend(("delete", t) for t in a)
     steps.extend(("insert", t) for t in b)

@@ -276,23 +276,29 @@ def scan_leaks(content: DataFrame, events: DataFrame) -> DataFrame:
 DIFF_SCHEMA = "category_id string, history_seq bigint, pos int, op string, token string"
 
 
+DIFF_ROWS = 10_000  # rows per output batch
+
+
 def _diff_batches(batches):
     import pandas as pd
 
     from deskflow.functions.diff import diff_tokens
+
+    def frame(rows):
+        columns = ["category_id", "history_seq", "pos", "op", "token"]
+        return pd.DataFrame(rows, columns=columns).astype({"history_seq": "int64", "pos": "int32"})
+
+    rows = []
     for pdf in batches:
-        rows = {"category_id": [], "history_seq": [], "pos": [], "op": [], "token": []}
-        for cat, seq, old, new in zip(pdf["category_id"], pdf["history_seq"], pdf["old"],
-                                      pdf["new"]):
-            old = None if old is None or (isinstance(old, float) and pd.isna(old)) else old
-            new = None if new is None or (isinstance(new, float) and pd.isna(new)) else new
+        for cat, seq, old, new in pdf[["category_id", "history_seq", "old", "new"]].itertuples(index=False):
+            old, new = (None if pd.isna(text) else text for text in (old, new))
             for pos, (op, token) in enumerate(diff_tokens(old, new), start=1):
-                rows["category_id"].append(cat)
-                rows["history_seq"].append(seq)
-                rows["pos"].append(pos)
-                rows["op"].append(op)
-                rows["token"].append(token)
-        yield pd.DataFrame(rows).astype({"history_seq": "int64", "pos": "int32"})
+                rows.append((cat, seq, pos, op, token))
+                if len(rows) == DIFF_ROWS:
+                    yield frame(rows)
+                    rows = []
+    if rows:
+        yield frame(rows)
 
 
 def revision_diff(history: DataFrame, state: DataFrame) -> DataFrame:

@@ -3,8 +3,6 @@ raw rows to the warehouse schemas."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from functools import reduce
 from operator import and_
 

@@ -253,7 +253,9 @@ class DeskModel:
 
     @cached_property
     def examples(self) -> DataFrame:
-        return profiles.recent_examples(self.classified)
+        """Newest tickets per category; ranked and counted from one written
+        ticket table, so the captures are read once."""
+        return profiles.recent_examples(written(self.classified, "classified"))
 
     # ---- knowledge base ----------------------------------------------------
 

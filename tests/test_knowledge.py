@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import pytest
 
@@ -135,6 +136,18 @@ def test_diff_matches_brute_force_and_rebuilds_texts():
     assert diff_tokens(None, "x") == [("insert", "x")]
 
 
+def test_diff_of_long_texts_needs_little_memory():
+    rng = random.Random(8)
+    old, new = (" ".join(f"w{rng.randint(0, 50)}" for _ in range(5_000)) for _ in range(2))
+    tracemalloc.start()
+    steps = diff_tokens(old, new)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20_000_000  # the whole table would take ten times as much
+    assert "".join(t for op, t in steps if op != "insert") == old
+    assert "".join(t for op, t in steps if op != "delete") == new
+
+
 def test_revision_diff_rebuilds_both_texts(spark, small):
     rows = jobs.revision_diff(spark, small).collect()
     m = jobs.model(spark, small)
