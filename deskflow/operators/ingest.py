@@ -92,8 +92,9 @@ def canonical_candidates(captures: DataFrame) -> DataFrame:
     """One row per exact inquiry_id from its latest capture.
 
     Latest captured_at wins; equal timestamps go to the highest snapshot_id.
+    Redelivered captures are exact copies, so any of them will do.
     """
-    latest = latest_per_key(captures.dropDuplicates(["snapshot_id"]), "inquiry_id",
+    latest = latest_per_key(captures, "inquiry_id",
                             [F.col("captured_at").desc(), F.col("snapshot_id").desc()])
     return latest.select("inquiry_id", "client_name", "topic_text", "agent_id",
                          F.col("captured_at").alias("opened_at"))
@@ -124,6 +125,27 @@ def ingest_backlog(captures: DataFrame, staged: DataFrame, inquiries: DataFrame
     return to_stage, to_insert
 
 
+def ticket_periods(captures: DataFrame) -> DataFrame:
+    """Who handled each ticket, for which client and under which label, and when.
+
+    Captures in a row that agree on these form one period; a value that returns
+    later starts a new one. Of captures at one moment the highest snapshot_id
+    counts. All windows share one shuffle by ticket, and texts stay behind.
+    """
+    values = ["client_name", "agent_id", "category_hint"]
+    valid, _ = split_valid(captures)
+    ticket = Window.partitionBy("inquiry_id")
+    by_time = ticket.orderBy("captured_at")
+    moments = (valid.select("inquiry_id", "captured_at", "snapshot_id", *values)
+               .withColumn("_next", F.lead("captured_at").over(ticket.orderBy("captured_at", "snapshot_id")))
+               .filter("_next IS NULL OR _next > captured_at"))
+    state = F.struct(*values)
+    starts = (moments.withColumn("_before", F.lag(state).over(by_time))
+              .filter(F.col("_before").isNull() | ~F.col("_before").eqNullSafe(state)))
+    return starts.select("inquiry_id", F.col("captured_at").alias("valid_from"),
+                         F.lead("captured_at").over(by_time).alias("valid_to"), *values)
+
+
 def snapshot_inflation(captures: DataFrame) -> DataFrame:
     """Stored rows, distinct captures, distinct tickets and their ratio."""
     return captures.agg(

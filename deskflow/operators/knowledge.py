@@ -13,6 +13,7 @@ aggregates and bounded windows rather than a sequential fold per article:
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -247,6 +248,47 @@ def review_state(enriched: DataFrame, valid: DataFrame, steps: DataFrame) -> Dat
                     (F.coalesce("_toggles", F.lit(0)) % 2 == 0).alias("reference_confirmed")))
 
 
+def weekly_edits(enriched: DataFrame, valid: DataFrame, steps: DataFrame,
+                 bucket: int = SEQ_BUCKET) -> DataFrame:
+    """Versions published, drafts discarded and approvals restored per article
+    and week (by its Monday). An event counts only if it changed something: new
+    text, a draft that was there, an approval that was missing."""
+    def with_previous(events: DataFrame, value: str, base: DataFrame, base_value: str,
+                      key: str = "category_id") -> DataFrame:
+        return sequence_context(events, key, "seq", value, base, base_value, bucket)
+
+    def took(*actions: str) -> DataFrame:
+        return valid.filter(F.col("action").isin(*actions)).select("category_id", "seq", "ts", "action")
+
+    published = steps.filter(F.col("changed") & (F.col("action") == "publish")).select("category_id", "seq", "ts")
+    no_draft = enriched.select("category_id", F.lit("none").alias("draft"))
+    discarded = with_previous(took(*TEXT_ACTIONS, "discard_draft"), "action", no_draft, "draft").filter(
+        (F.col("action") == "discard_draft") & (F.col("prev_value") == "save_draft"))
+
+    general = took("confirm_generalization").drop("action").withColumn("flag", F.lit(True)).unionByName(
+        published.withColumn("flag", F.lit(False)))
+    confirmed = with_previous(general, "flag", enriched, "generalization_confirmed").filter("flag AND NOT prev_value")
+    referenced = with_previous(took("toggle_reference"), "action", no_draft, "draft").filter("ordinal % 2 = 0")
+
+    # Each legal statement has a verdict of its own; new text resets those of external articles.
+    slot = F.struct("category_id", "pos").alias("slot")
+    statements = enriched.select("category_id", "source_type", F.posexplode("statements").alias("pos", "st"))
+    confirms = (valid.filter(F.col("action") == "confirm_legal")
+                .select("category_id", "seq", "ts", F.col("statement_idx").alias("pos"), F.lit("confirmed").alias("verdict")))
+    resets = published.join(statements.filter("source_type = 'external'").select("category_id", "pos"), "category_id")
+    verdicts = (confirms.join(statements.select("category_id", "pos"), ["category_id", "pos"], "left_semi")
+                .unionByName(resets.withColumn("verdict", F.lit("unverified"))).withColumn("slot", slot))
+    legal = with_previous(verdicts, "verdict", statements.select(slot, F.col("st.verdict").alias("first")), "first",
+                          "slot").filter("verdict = 'confirmed' AND prev_value = 'unverified'")
+
+    counted = [("versions_published", [published]), ("drafts_discarded", [discarded]),
+               ("approvals_restored", [confirmed, referenced, legal])]
+    events = [part.select("category_id", "ts", F.lit(name).alias("kind")) for name, parts in counted for part in parts]
+    return (reduce(DataFrame.unionByName, events)
+            .groupBy("category_id", F.to_date(F.date_trunc("week", "ts")).alias("week_start"))
+            .agg(*[F.count_if(F.col("kind") == name).alias(name) for name, _ in counted]))
+
+
 def review_status(state: DataFrame, review: DataFrame) -> DataFrame:
     """The three review chips per article."""
     v = F.col("verdicts")

@@ -34,6 +34,11 @@ def approx_snapshot_inflation(spark, base_dir):
     return ingest.approx_daily_inflation(InputTables(spark, base_dir).snapshots)
 
 
+def ticket_history(spark, base_dir):
+    """Who handled each ticket, for whom and under which label, from when to when."""
+    return ingest.ticket_periods(InputTables(spark, base_dir).snapshots)
+
+
 def load_canonical_inquiries(spark, base_dir):
     return model(spark, base_dir).inquiries
 
@@ -279,6 +284,12 @@ def kb_review_dashboard(spark, base_dir):
                     F.coalesce("traffic", F.lit(0)).cast("long").alias("traffic")))
 
 
+def kb_review_dashboard_history(spark, base_dir):
+    """Edits and approvals per article and week, for trend lines."""
+    m = model(spark, base_dir)
+    return knowledge.weekly_edits(m.enriched, m.valid_events, m.publish_steps)
+
+
 def revision_diff(spark, base_dir):
     m = model(spark, base_dir)
     return knowledge.revision_diff(knowledge.history_entries(m.publish_steps), m.article_state)

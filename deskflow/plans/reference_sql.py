@@ -645,3 +645,20 @@ UNION ALL SELECT 'classifications', (SELECT count(*) FROM labels)
 UNION ALL SELECT 'articles', (SELECT count(*) FROM cats)
 UNION ALL SELECT 'agent_category_scores', (SELECT count(*) FROM cells)
 UNION ALL SELECT 'client_profile', (SELECT count(*) FROM profile)""")
+
+TICKET_HISTORY = """
+WITH moments AS (
+  SELECT DISTINCT inquiry_id, captured_at, snapshot_id, client_name, agent_id, category_hint
+  FROM inquiry_snapshots
+  WHERE snapshot_id IS NOT NULL AND inquiry_id IS NOT NULL AND client_name IS NOT NULL
+    AND topic_text IS NOT NULL AND captured_at IS NOT NULL
+  QUALIFY dense_rank() OVER (PARTITION BY inquiry_id, captured_at ORDER BY snapshot_id DESC) = 1),
+marked AS (
+  SELECT *, row_number() OVER w = 1 OR lag(client_name) OVER w IS DISTINCT FROM client_name
+    OR lag(agent_id) OVER w IS DISTINCT FROM agent_id
+    OR lag(category_hint) OVER w IS DISTINCT FROM category_hint AS starts
+  FROM moments WINDOW w AS (PARTITION BY inquiry_id ORDER BY captured_at))
+SELECT inquiry_id, captured_at, lead(captured_at) OVER (PARTITION BY inquiry_id ORDER BY captured_at),
+  client_name, agent_id, category_hint
+FROM marked WHERE starts
+"""

@@ -16,14 +16,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deskflow.functions.numeric import wall_clock
 from deskflow.operators import classify, corpus, ingest, knowledge, profiles, scoring, taxonomy
 from deskflow.operators.tables import insert_if_absent
-from deskflow.plans import exports
+from deskflow.plans import exports, reports
 from deskflow.plans.model import DEFAULT_AS_OF
 from deskflow.schemas import INPUT_SCHEMAS, WAREHOUSE_ORDER, WAREHOUSE_SCHEMAS
 from deskflow.session import run_folder
@@ -101,6 +101,10 @@ class WarehouseStore:
         self._write(table, rows, "a")
         return self.current(table)
 
+    def added(self, table: str) -> DataFrame:
+        """The rows of the last complete write."""
+        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.current_paths(table)[-1])
+
     def refresh(self, table: str, df: DataFrame, cascade: bool = False) -> DataFrame:
         """Replace ``table`` with ``df``. With ``cascade``, the tables whose rows
         refer to it get a new, empty version too (reseeding the taxonomy from
@@ -181,9 +185,12 @@ def run_warehouse(spark: SparkSession, base_dir: str, root: str,
     top = profiles.client_top_categories(classified)
     profile = store.write("client_profile", profiles.client_profile(inquiries, top))
 
-    store.write(REPORT_TABLE, run_report(
-        t, seeded, staged, inquiries, classifications, cur["classifications"], categories,
-        articles, scores, profile))
+    new_labels = classifications.join(cur["classifications"].select("inquiry_id"), "inquiry_id", "left_anti")
+    store.write(REPORT_TABLE, reports.union(
+        reports.seeding(t, seeded), reports.staging(staged),
+        reports.labelling(new_labels, categories, t.rules),
+        reports.backlog(classify.unclassified(inquiries, classifications)),
+        reports.filling(articles), reports.scores(scores), reports.clients(profile)))
     store.register_views()
     exports.write_dashboard_files(
         spark, {"articles": articles, "categories": categories,
@@ -194,61 +201,6 @@ def run_warehouse(spark: SparkSession, base_dir: str, root: str,
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
-def _report_rows(df: DataFrame, report: str, items: dict[str, Column]) -> DataFrame:
-    """One aggregate of ``df`` turned into one (report, item, value) row per item."""
-    agg = df.agg(*[expr.alias(f"_{i}") for i, expr in enumerate(items.values())])
-    pairs = F.array(*[F.struct(F.lit(name).alias("item"), F.col(f"_{i}").cast("long").alias("value"))
-                      for i, name in enumerate(items)])
-    return agg.select(F.lit(report).alias("report"), F.inline(pairs))
-
-
-def run_report(t: InputTables, seeded: DataFrame, staged: DataFrame, inquiries: DataFrame,
-               classifications: DataFrame, before: DataFrame, categories: DataFrame,
-               articles: DataFrame, scores: DataFrame, profile: DataFrame) -> DataFrame:
-    """What a run did, as (report, item, value) rows: intents with an unknown
-    class code, categories per class, staged captures and tickets, labels
-    inserted per class and per rule, the backlog left, filled and pending
-    articles, coverage and autofails per agent, profiles and the busiest
-    clients. One small aggregate per written table."""
-    def rows(df: DataFrame, report: str, item, value) -> DataFrame:
-        return df.select(F.lit(report).alias("report"), item.cast("string").alias("item"),
-                         value.cast("long").alias("value"))
-
-    one = F.count(F.lit(1))
-    pending = F.col("body").isin(knowledge.PENDING_BODY, knowledge.PENDING_PROMOTED_BODY)
-    new = (classifications.join(before.select("inquiry_id"), "inquiry_id", "left_anti")
-           .groupBy("category_id").agg(one.alias("n"))
-           .join(categories.select("category_id", "class_name"), "category_id", "left")
-           .join(t.rules.select("category_id", F.lit(True).alias("_rule")), "category_id",
-                 "left"))
-    coverage = scoring.agent_coverage(scores)
-    parts = [
-        rows(taxonomy.taxonomy_errors(t.dialogs, t.class_codes), "unknown_class_code",
-             F.col("category_id"), F.lit(1)),
-        rows(taxonomy.categories_per_class(seeded), "categories_per_class", F.col("class_name"),
-             F.col("category_count")),
-        _report_rows(staged, "staged", {"snapshots": one,
-                                        "tickets": F.count_distinct("inquiry_id")}),
-        _report_rows(new, "inserted", {"classifications": F.coalesce(F.sum("n"), F.lit(0))}),
-        rows(new.groupBy("class_name").agg(F.sum("n").alias("n")), "inserted_per_class",
-             F.col("class_name"), F.col("n")),
-        rows(new.filter(F.col("_rule")), "promoted_per_rule", F.col("category_id"), F.col("n")),
-        _report_rows(classify.unclassified(inquiries, classifications), "backlog",
-                     {"still_uncategorized": one}),
-        _report_rows(articles, "articles", {"filled": F.count_if(~pending),
-                                            "pending": F.count_if(pending)}),
-        rows(coverage, "categories_covered", F.col("agent_id"), F.col("categories_covered")),
-        rows(coverage, "autofails", F.col("agent_id"), F.col("autofails")),
-        _report_rows(profile, "profiles", {"clients": one}),
-        rows(profiles.top_clients(profile), "busiest_clients", F.col("client_name"),
-             F.col("total_inquiries")),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 def warehouse_refresh_run(spark: SparkSession, base_dir: str, root: str | None = None,
                           as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The full job on an empty warehouse (a new folder unless ``root`` is given)."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import tracemalloc
+from datetime import timedelta
 
 import pytest
 
@@ -21,7 +22,7 @@ def fold(enriched, events):
         state[e.category_id] = {
             "pub": e.text, "draft": None, "applied": 0, "gen": True,
             "verdicts": [s.verdict for s in e.statements], "external": e.source_type == "external",
-            "ref": True, "history": []}
+            "ref": True, "history": [], "weeks": {}}
     seen = set()
     for ev in sorted(events, key=lambda r: r.seq):
         if ev.seq in seen:
@@ -33,12 +34,20 @@ def fold(enriched, events):
         if ev.action in ("save_draft", "publish", "restore") and ev.text is None:
             continue
         s["applied"] += 1
+
+        def count(place):
+            day = ev.ts.date()
+            s["weeks"].setdefault(day - timedelta(days=day.weekday()), [0, 0, 0])[place] += 1
+
         if ev.action == "save_draft":
             s["draft"] = ev.text
         elif ev.action == "discard_draft":
+            if s["draft"] is not None:
+                count(1)
             s["draft"] = None
         elif ev.action == "publish":
             if ev.text != s["pub"]:
+                count(0)
                 s["history"].append((ev.seq, "publish", ev.actor, ev.ts, s["pub"]))
                 s["gen"] = False
                 if s["external"]:
@@ -48,13 +57,19 @@ def fold(enriched, events):
             s["history"].append((ev.seq, "restore", ev.actor, ev.ts, s["pub"]))
             s["pub"], s["draft"] = ev.text, None
         elif ev.action == "confirm_generalization":
+            if not s["gen"]:
+                count(2)
             s["gen"] = True
         elif ev.action == "confirm_legal":
             i = ev.statement_idx
             if i is not None and 0 <= i < len(s["verdicts"]):
+                if s["verdicts"][i] == "unverified":
+                    count(2)
                 s["verdicts"][i] = "confirmed"
         elif ev.action == "toggle_reference":
             s["ref"] = not s["ref"]
+            if s["ref"]:
+                count(2)
     return state
 
 
@@ -93,6 +108,15 @@ def test_state_history_review_match_fold(spark, scale, bucket, request):
         assert [r.position for r in rows] == list(range(1, len(rows) + 1))
 
 
+@pytest.mark.parametrize("scale,bucket", [("medium", 25), ("odd", knowledge.SEQ_BUCKET)])
+def test_weekly_edits_match_fold(spark, scale, bucket, request):
+    m, want = _expected(spark, request.getfixturevalue(scale))
+    edits = knowledge.weekly_edits(m.enriched, m.valid_events, m.publish_steps, bucket)
+    assert {tuple(row) for row in edits.collect()} == {
+        (category, week, *counts) for category, s in want.items() for week, counts in s["weeks"].items()}
+    assert edits.count() > 0
+
+
 def _lcs(a, b):
     n, m = len(a), len(b)
     t = [[0] * (m + 1) for _ in range(n + 1)]
