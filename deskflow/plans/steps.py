@@ -163,10 +163,11 @@ def update_existing_warehouse(spark: SparkSession, base_dir: str, cutoff: dateti
 
 
 def _run_alone(spark: SparkSession, base_dir: str, root: str | None, step: str, earlier: list[str]) -> DataFrame:
-    """The rows that ``step`` wrote."""
+    """The rows that ``step`` wrote. Reports are lazy, so those of the earlier steps cost nothing."""
     steps = WarehouseSteps(spark, base_dir, root or run_folder(spark, "warehouse"))
-    for name in [*([] if root else earlier), step]:
-        steps.run(name)
+    for name in [] if root else earlier:
+        getattr(steps, name)()
+    steps.run(step)
     return steps.store.added(STEPS[step])
 
 
