@@ -77,7 +77,8 @@ class BytePairCoder:
         self.tokens = read_ranks(file)
         self.whole = PerfectHash(self.tokens)
         self.rank = {token: rank for rank, token in enumerate(self.tokens)}
-        self.words = WordTable(byte_level_parts, lambda parts: [self.encode_part(p) for p in parts], b"".join)
+        self.words = WordTable(byte_level_parts, lambda parts: [self.encode_part(p) for p in parts], b"".join,
+                               entries=250_000)
 
     def encode_part(self, part: str) -> bytes:
         data = part.encode()
@@ -143,7 +144,7 @@ def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
         coder = once(("bpe", ranks), lambda: BytePairCoder(file.value))
         for batch in batches:
             texts, done = batch.column(1).to_pylist(), 0
-            for a, b in slices(texts):
+            for a, b in slices(texts, 1_000_000):
                 data = list(coder.encode(texts[a:b]))
                 ends = np.cumsum([0, *[len(ids) // 4 for ids in data]]).astype(np.int32)
                 values = np.frombuffer(b"".join(data), np.int32)
