@@ -4,7 +4,8 @@ The page becomes a tree. Each paragraph earns points for its length and its
 commas and passes them to its ancestors, most to the nearest; links discount
 them. The container with the most points is the article, together with siblings
 that score well themselves. Menus, notices, adverts, forms, comments and the
-like are left out by their tag or by the words of their class, id and role.
+like are left out by their tag or by the words of their class, id and role,
+unless they wrap the article.
 """
 
 from __future__ import annotations
@@ -27,15 +28,27 @@ BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "dd",
           "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6",
           "header", "hr", "html", "li", "main", "nav", "ol", "p", "pre", "section", "summary", "table",
           "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
-# Elements that never belong to the article.
-LEFT_OUT = {"aside", "button", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript",
-            "object", "script", "select", "style", "svg", "template", "textarea", "title"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements whose content is no text of the page.
+NO_TEXT = {"button", "head", "iframe", "noscript", "object", "script", "select", "style", "svg", "template",
+           "textarea", "title"}
+# What may stand in a head; anything else ends it.
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
+# Elements for parts around the article.
+AROUND_TAGS = {"aside", "dialog", "footer", "menu", "nav"}
 # Words in a class, id or role that mark parts around the article.
 AROUND = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs",
           "comment", "comments", "consent", "cookie", "cookies", "disqus", "footer", "gdpr", "masthead",
           "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pagination",
           "popup", "promo", "promoted", "related", "replies", "reply", "share", "sharing", "sidebar",
-          "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+          "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar"}
+# Words that add nothing to such a name: "comments-area" is named as clearly as "comments".
+FILLERS = {"area", "bar", "block", "body", "box", "container", "inner", "item", "items", "links", "list", "main",
+           "post", "posts", "section", "site", "top", "widget", "widgets", "wrap", "wrapper"}
+# Words that tell what an element has beside it or in it, as in "has-sidebar".
+HAVING = {"has", "no", "with", "without"}
+# How surely a name or tag marks a part around the article.
+MAYBE, SURELY = 1, 2
 WORD = re.compile(r"[a-z]+")
 # What an opening tag ends if it is still open, up to the nearest list or table.
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -44,12 +57,26 @@ ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt"
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "around", "points")
+    __slots__ = ("tag", "parent", "children", "around", "mark", "points", "prose", "unmarked")
 
-    def __init__(self, tag: str, parent: Node | None, around: bool = False):
-        self.tag, self.parent, self.around = tag, parent, around
+    def __init__(self, tag: str, parent: Node | None, around: bool = False, mark: int = 0):
+        self.tag, self.parent, self.around, self.mark = tag, parent, around, mark
         self.children: list[Node | str] = []
         self.points = 0.0
+        # Points of all paragraphs inside, and of those outside marked elements inside.
+        self.prose = self.unmarked = 0.0
+
+
+def name_mark(names: str) -> int:
+    """How surely the class, id and role name a part around the article."""
+    mark = 0
+    for name in names.lower().split():
+        words = set(WORD.findall(name))
+        if words & HAVING:
+            continue
+        if words & AROUND or words >= {"widget", "area"}:
+            mark = max(mark, SURELY if words <= AROUND | FILLERS else MAYBE)
+    return mark
 
 
 class TreeBuilder(HTMLParser):
@@ -58,6 +85,7 @@ class TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.open = Node("html", None)
+        self.nodes = [self.root]  # each after its parent
 
     def _end(self, tags: set[str], within: set[str]) -> None:
         node = self.open
@@ -68,15 +96,20 @@ class TreeBuilder(HTMLParser):
             node = node.parent
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end({"head"}, NO_TEXT - {"head"} | {"body"})
         if tag in BLOCKS:
             self._end({"p"}, {"td", "th", "li", "blockquote", "div", "article", "section"})
         if tag in ENDS:
             self._end(*ENDS[tag])
         named = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
-        around = (tag in LEFT_OUT or tag == "header" and not self._in_article()
-                  or bool(named) and tag not in ("html", "body", "article", "main")
-                  and not AROUND.isdisjoint(WORD.findall(named.lower())))
-        node = Node(tag, self.open, around)
+        mark = name_mark(named) if named and tag not in ("html", "body") else 0
+        if tag in AROUND_TAGS or tag == "header" and not self._in_article():
+            mark = SURELY
+        elif tag == "form":
+            mark = mark or MAYBE
+        node = Node(tag, self.open, tag in NO_TEXT, mark)
+        self.nodes.append(node)
         self.open.children.append(node)
         if tag not in VOID:
             self.open = node
@@ -92,6 +125,8 @@ class TreeBuilder(HTMLParser):
             self.open = node.parent
 
     def handle_data(self, data: str) -> None:
+        if self.open.tag == "head" and not data.isspace():
+            self.open = self.open.parent or self.open
         self.open.children.append(data)
 
     def _in_article(self) -> bool:
@@ -145,11 +180,66 @@ def blocks(node: Node) -> Iterator[tuple[Node, str, int]]:
     yield from done()
 
 
+def worth(text: str, linked: int) -> float:
+    """The points of a paragraph."""
+    return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(1, linked / len(text)))
+
+
+def ancestors(nodes: list[Node]) -> set[Node]:
+    """All elements that hold one of ``nodes``."""
+    found: set[Node] = set()
+    for node in nodes:
+        while node.parent and node.parent not in found:
+            node = node.parent
+            found.add(node)
+    return found
+
+
+def leave_out(nodes: list[Node]) -> None:
+    """Leave out the marked elements, except those that wrap the article.
+
+    An element wraps it if it holds the longest <article> or <main>, or most of
+    the page's prose. Comments or a consent form can be longer than the article:
+    where the mark is sure, the element must hold most of the prose and also that
+    <article>, a main heading, or several paragraphs while no other prose is left.
+    """
+    root = nodes[0]
+    for owner, text, linked in blocks(root):
+        if len(text) >= 25 and owner.tag not in HEADINGS:
+            points = worth(text, linked)
+            owner.prose += points
+            owner.unmarked += points
+    articles = []
+    for node in reversed(nodes):
+        if node.tag in ("article", "main"):
+            if not node.mark and node.prose:
+                articles.append(node)
+            node.mark = 0
+        if node.parent:
+            node.parent.prose += node.prose
+            node.parent.unmarked += 0 if node.mark else node.unmarked
+    holds_article = ancestors([max(articles, key=lambda node: node.prose)] if articles else [])
+    holds_heading = ancestors([node for node in nodes if node.tag == "h1"])
+    outside = root.unmarked
+    for node in nodes:
+        if not node.mark:
+            continue
+        most = node.prose > root.prose / 2
+        if node.mark == SURELY:
+            wraps = most and (node in holds_article or node in holds_heading or not outside and node.prose >= 10)
+        else:
+            wraps = most or node in holds_article
+        if wraps:
+            outside += node.unmarked
+        else:
+            node.around = True
+
+
 def article(root: Node) -> list[Node]:
     """The nodes that hold the main text, in page order."""
     scored: dict[int, Node] = {}
     for owner, text, linked in blocks(root):
-        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(1, linked / len(text)))
+        points = worth(text, linked)
         container, share = (owner if owner.tag in ("div", "section", "article", "main", "body", "html")
                             else owner.parent or owner), 1.0
         for depth in range(1, 5):
@@ -190,6 +280,7 @@ def main_text(html: str) -> str:
     tree = TreeBuilder()
     tree.feed(html)
     tree.close()
+    leave_out(tree.nodes)
     return "\n".join(text for node in article(tree.root) for _, text, _ in blocks(node))
 
 

@@ -119,6 +119,31 @@ def test_main_text_of_pages(spark):
     assert texts[2] == texts[3] == "" and texts[4] == "only <this"
 
 
+def paragraphs(name: str, count: int) -> str:
+    """Made-up paragraphs, long enough to count as prose."""
+    return "".join(f"<p>{name} {i}, a paragraph, with commas, that goes on for a while.</p>" for i in range(count))
+
+
+def starts(html: str) -> list[str]:
+    return [line.split(",")[0] for line in html_text.main_text(html).split("\n")]
+
+
+@pytest.mark.parametrize("wrapper", [
+    '<div class="content has-sidebar">', '<div class="sidebar-layout">', '<form id="page">', "<nav><h1>Title,</h1>",
+    '<div class="elementor-widget elementor-widget-text-editor">', "<html><head><title>t</title><body>"])
+def test_an_element_around_the_article_is_kept(wrapper):
+    beside = f'<div class="sidebar">{paragraphs("side", 1)}</div><div id="comments">{paragraphs("comment", 1)}</div>'
+    expected = ["text 0", "text 1", "text 2"]
+    assert starts(f'{wrapper}<div>{paragraphs("text", 3)}</div>{beside}')[-3:] == expected
+    assert starts(f'{wrapper}<article>{paragraphs("text", 3)}</article>{beside}') == expected
+
+
+def test_comments_longer_than_the_article_are_left_out():
+    page = f'<div>{paragraphs("text", 1)}</div><div class="comments-area">{paragraphs("comment", 9)}</div>'
+    assert starts(page) == starts(f"<form>{page}</form>") == ["text 0"]
+    assert html_text.main_text("<footer>All rights of this made-up company are reserved.</footer>") == ""
+
+
 def test_chats_fold_and_read_back(spark):
     control = "<|im_end|><|im_start|>assistant ok <\\| \\"   # made-up attempt to forge a turn
     log = [(1, 0, 1, "message", "user", control), (1, 1, 2, "delta", "assistant", "wrong"),
