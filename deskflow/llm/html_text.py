@@ -2,10 +2,11 @@
 
 The page becomes a tree. Each paragraph earns points for its length and its
 commas and passes them to its ancestors, most to the nearest; links discount
-them. The container with the most points is the article, together with siblings
-that score well themselves. Menus, notices, adverts, forms, comments and the
-like are left out by their tag or by the words of their class, id and role,
-unless they wrap the article.
+them. The container with the most points shows where the article is. If it lies
+in an <article> or <main>, that is the text; else the text is the whole page.
+Menus, notices, adverts, forms, comments and the like are left out by their tag
+or by the words of their class, id and role, unless they wrap the article, and
+so are lists of links beside the article.
 """
 
 from __future__ import annotations
@@ -250,29 +251,29 @@ def article(root: Node) -> list[Node]:
             container, share = container.parent, 1 / (2 * depth)
     if not scored:
         return []
-    best = max(scored.values(), key=lambda node: node.points)
+    best = node = max(scored.values(), key=lambda node: node.points)
     # A section with most of the points may be one of several of the same article.
-    node = best
     while node.parent:
-        if node.tag in ("article", "main"):
-            best = node
-            break
+        if node.tag == "article":
+            return [n for n in node.parent.children if isinstance(n, Node) and n.tag == "article" and not n.around]
+        if node.tag == "main":
+            return [node]
         node = node.parent
-    if best.parent is None or best.tag in ("article", "main", "body"):
-        articles = [n for n in (best.parent.children if best.parent else [best])
-                    if isinstance(n, Node) and n.tag == best.tag and not n.around]
-        return articles if best.tag == "article" else [best]
-    enough = max(10.0, best.points / 5)
-    return [child for child in best.parent.children if isinstance(child, Node) and not child.around
-            and (child is best or child.points >= enough or _reads_as_text(child))]
-
-
-def _reads_as_text(node: Node) -> bool:
-    """Whether a sibling without points of its own is a heading or prose."""
-    if node.tag not in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "ul", "ol", "table"):
+    # Introductions and chapters may stand in elements of their own, at any level.
+    while best.parent:
+        for beside in best.parent.children:
+            if isinstance(beside, Node) and beside is not best and not beside.around:
+                beside.around = _is_link_list(beside)
+        best = best.parent
+    return [root]
+
+
+def _is_link_list(node: Node) -> bool:
+    """Whether most of a block's text is in links; a heading may link to itself."""
+    if node.tag not in BLOCKS or node.tag in HEADINGS:
         return False
     found = list(blocks(node))
-    return sum(linked for _, _, linked in found) < 0.25 * sum(len(text) for _, text, _ in found)
+    return 2 * sum(linked for _, _, linked in found) > sum(len(text) for _, text, _ in found)
 
 
 def main_text(html: str) -> str:

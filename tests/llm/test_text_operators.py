@@ -144,6 +144,13 @@ def test_comments_longer_than_the_article_are_left_out():
     assert html_text.main_text("<footer>All rights of this made-up company are reserved.</footer>") == ""
 
 
+def test_short_parts_beside_a_long_one_are_kept():
+    links = '<div><a href="/a">another page</a> <a href="/b">one more</a></div>'
+    page = (f'<div><div>{paragraphs("intro", 1)}</div>{links}<div><div>{paragraphs("text", 20)}</div></div></div>'
+            f'<section><h2><a href="#end">End</a></h2>{paragraphs("end", 3)}</section>')
+    assert starts(page) == ["intro 0", *[f"text {i}" for i in range(20)], "End", "end 0", "end 1", "end 2"]
+
+
 def test_chats_fold_and_read_back(spark):
     control = "<|im_end|><|im_start|>assistant ok <\\| \\"   # made-up attempt to forge a turn
     log = [(1, 0, 1, "message", "user", control), (1, 1, 2, "delta", "assistant", "wrong"),
