@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from deskflow.operators.tables import conform
 from deskflow.schemas import WAREHOUSE_SCHEMAS
+from deskflow.session import run_folder
 
 VIOLATION_COLUMNS = ["table_name", "check", "column_name", "bad_value", "rows"]
 
@@ -75,22 +76,33 @@ def warehouse_violations(snapshots: DataFrame, assessments: DataFrame, marks: Da
         "table_name", "check", "column_name", "bad_value", F.col("rows").cast("long"))
 
 
-def conform_summary(frames: dict[str, tuple[DataFrame, dict[str, Column]]]) -> DataFrame:
-    """Conform each source to its warehouse schema; one row per table with the
-    row count, the typed columns and the columns filled by a default."""
+def conform_tables(frames: dict[str, tuple[DataFrame, dict[str, Column]]]) -> DataFrame:
+    """Conform each source to its warehouse schema and write it to a new shared
+    folder. One row per table, taken from the written rows: their count, the typed
+    columns, the columns filled by a default, how many values of which column did
+    not convert, and the table's path.
+
+    The written rows also hold ``unconverted``, the names of the columns whose
+    value did not convert.
+    """
     spark = next(iter(frames.values()))[0].sparkSession
-    rows = []
+    folder = run_folder(spark, "conformed")
     parts = []
     for table, (df, defaults) in frames.items():
         schema = WAREHOUSE_SCHEMAS[table]
-        typed = conform(df, schema, defaults)
-        absent = [f.name for f in schema.fields if f.name not in df.columns]
-        rows.append((table, [f"{f.name} {f.dataType.simpleString()}" for f in schema.fields],
-                     absent))
-        parts.append(typed.agg(F.count(F.lit(1)).alias("rows"))
-                     .select(F.lit(table).alias("table_name"), "rows"))
-    meta = spark.createDataFrame(rows, "table_name string, columns array<string>, "
-                                       "defaulted array<string>")
-    counts = reduce(DataFrame.unionByName, parts)
-    return meta.join(counts, "table_name", "inner").select(
-        "table_name", F.col("rows").cast("long"), "columns", "defaulted")
+        path = f"{folder}/{table}"
+        typed = conform(df, schema, defaults, "unconverted")
+        typed.write.parquet(path)
+        failed = F.array(*[F.struct(F.lit(name).alias("column_name"),
+                                    F.count_if(F.array_contains("unconverted", name)).alias("values"))
+                           for name in schema.fieldNames()])
+        columns = [f"{f.name} {f.dataType.simpleString()}" for f in schema.fields]
+        absent = [name for name in schema.fieldNames() if name not in df.columns]
+        parts.append(spark.read.schema(typed.schema).parquet(path)
+                     .agg(F.count(F.lit(1)).alias("rows"), failed.alias("failed"))
+                     .select(F.lit(table).alias("table_name"), "rows",
+                             F.array(*map(F.lit, columns)).alias("columns"),
+                             F.array(*map(F.lit, absent)).cast("array<string>").alias("defaulted"),
+                             F.filter("failed", lambda f: f["values"] > 0).alias("unconverted"),
+                             F.lit(path).alias("path")))
+    return reduce(DataFrame.unionByName, parts)

@@ -7,21 +7,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def conform(df: DataFrame, schema: T.StructType, defaults: dict[str, Column] | None = None
-            ) -> DataFrame:
+def conform(df: DataFrame, schema: T.StructType, defaults: dict[str, Column] | None = None,
+            unconverted: str | None = None) -> DataFrame:
     """Type ``df`` to ``schema``: cast present columns, fill absent ones.
 
     Absent columns take ``defaults[name]`` or NULL, cast to the declared type.
+    A value that does not convert becomes NULL; the column named by
+    ``unconverted``, if given, lists the columns where that happened in the row.
     """
     defaults = defaults or {}
     present = set(df.columns)
     cols = []
+    failed = []
     for field in schema.fields:
         if field.name in present:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            value = F.col(field.name).try_cast(field.dataType)
+            cols.append(value.alias(field.name))
+            if df.schema[field.name].dataType != field.dataType:
+                failed.append(F.when(F.col(field.name).isNotNull() & value.isNull(), F.lit(field.name)))
         else:
             value = defaults.get(field.name, F.lit(None))
             cols.append(value.cast(field.dataType).alias(field.name))
+    if unconverted:
+        cols.append(F.array_compact(F.array(*failed).cast("array<string>")).alias(unconverted))
     return df.select(*cols)
 
 

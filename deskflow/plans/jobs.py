@@ -362,8 +362,7 @@ def conform_warehouse_tables(spark, base_dir, as_of: datetime = DEFAULT_AS_OF):
         "raw_inquiry_snapshots": (snaps, {}),
         "inquiries": (snaps.withColumnRenamed("captured_at", "opened_at"), {}),
         "articles": (t.kb_content, {"updated_at": ts, "updated_by": F.lit("kb_content")}),
-        "agent_category_scores": (t.assessments.dropDuplicates(["agent_id", "category_id"]),
-                                  {"n": F.lit(0)}),
+        "agent_category_scores": (t.assessments.distinct(), {"n": F.lit(0)}),
         "categories": (t.kb_content.select("category_id"), {"active": F.lit(True)}),
         "category_prompt_map": (t.kb_content.select("category_id"),
                                 {"prompt_key": F.concat(F.lit("draft_"), F.col("category_id")),
@@ -375,7 +374,7 @@ def conform_warehouse_tables(spark, base_dir, as_of: datetime = DEFAULT_AS_OF):
                            {"total_inquiries": F.lit(0),
                             "top_categories": F.array().cast("array<string>")}),
     }
-    return quality.conform_summary(frames)
+    return quality.conform_tables(frames)
 
 
 # ---- exports ----------------------------------------------------------------------

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from deskflow.operators.quality import conform_tables
 from deskflow.plans import warehouse
-from deskflow.schemas import INPUT_SCHEMAS
+from deskflow.schemas import INPUT_SCHEMAS, WAREHOUSE_SCHEMAS
 from deskflow.session import run_folder
 from deskflow.sources.exports import read_csv, write_single_csv
+from deskflow.sources.tables import read_declared
 
 
 def test_staging_appends_and_keeps_quarantined_rows(spark):
@@ -31,3 +34,15 @@ def test_csv_keeps_empty_null_and_quotes_apart(spark):
     frame = spark.createDataFrame(rows, "id bigint, text string").orderBy("id")
     path = write_single_csv(frame, f"{run_folder(spark, 'csv-test')}/texts.csv")
     assert [tuple(row) for row in read_csv(spark, path, frame.schema).collect()] == rows
+
+
+def test_conformed_tables_are_written_with_typed_values(spark):
+    # Made-up scores, one of them no number.
+    raw = spark.createDataFrame([("a1", "late_parcel", "91.5", "true"), ("a2", "late_parcel", "n/a", None)],
+                                "agent_id string, category_id string, accuracy_pct string, autofail string")
+    row = conform_tables({"agent_category_scores": (raw, {"n": F.lit(0)})}).first()
+    assert (row.rows, row.defaulted) == (2, ["n"])
+    assert [tuple(failed) for failed in row.unconverted] == [("accuracy_pct", 1)]
+    stored = read_declared(spark, row.path, WAREHOUSE_SCHEMAS["agent_category_scores"])
+    assert sorted(map(tuple, stored.collect())) == [("a1", "late_parcel", Decimal("91.5"), 0, True),
+                                                    ("a2", "late_parcel", None, 0, None)]
