@@ -135,3 +135,16 @@ def test_run_report(spark, scratch_root, small):
     warehouse.run_warehouse(spark, small, root)
     again = {(r.report, r.item): r.value for r in store.current(warehouse.REPORT_TABLE).collect()}
     assert again[("inserted", "classifications")] == 0
+
+
+def test_topics_count_words_however_many_there_are(spark):
+    from deskflow.operators import topics
+    at = datetime(2026, 3, 1)
+    # Made-up tickets: one with more words than a vocabulary of fixed size holds, each used twice.
+    many = " ".join(f"w{i} w{i}" for i in range((1 << 18) + 1000))
+    rows = [("INQ-0", at, many), *[(f"INQ-{i}", at, f"printer{i} jammed{i}") for i in range(1, 4)]]
+    found = topics.cluster_backlog(
+        spark.createDataFrame(rows, "inquiry_id string, opened_at timestamp_ntz, topic_text string"), k=2).collect()
+    assert sum(row.tickets for row in found) == 4
+    assert [row.top_terms for row in found if row.tickets == 3] == [
+        ["jammed1", "jammed2", "jammed3", "printer1", "printer2"]]
