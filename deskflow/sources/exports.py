@@ -3,14 +3,14 @@
 A CSV export is written by all tasks in parallel, as ordered part files of a
 globally sorted DataFrame, and then joined into the one named file: by the
 file system's own concatenation where it has one (a metadata operation on
-HDFS), else by a streamed byte copy. No row passes through the Spark driver
-and no single task sorts or formats the whole table.
+HDFS), else by a byte copy streamed through the Spark driver. No single task
+sorts or formats the whole table. After a byte copy the part files stay in the
+folder ``_parts`` beside the file, and reading the export back takes them in
+parallel; a file joined by concatenation is read by one task.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +42,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def _parts_folder(path: str) -> str:
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/_parts/{name}"
+
+
 def _csv_header(columns: list[str]) -> str:
     def quote(name: str) -> str:
         if any(c in name for c in ',"\n\r'):
@@ -56,7 +61,7 @@ def write_single_csv(df: DataFrame, path: str) -> str:
     ``path`` must not exist yet; callers give each export a new folder.
     """
     spark = df.sparkSession
-    parts_dir = f"{path}.parts-{uuid.uuid4().hex}"
+    parts_dir = _parts_folder(path)
     df.write.options(**CSV_OPTIONS).option("header", "false").csv(parts_dir)
     fs, target, jvm = _fs(spark, path)
     _, parts_path, _ = _fs(spark, parts_dir)
@@ -81,13 +86,25 @@ def write_single_csv(df: DataFrame, path: str) -> str:
             jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, 1 << 20, False)
             stream.close()
         out.close()
-    fs.delete(parts_path, True)
+    else:
+        fs.delete(parts_path, True)
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an export back with its declared schema, records in file order."""
-    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    """Read an export back with its declared schema, records in file order.
+
+    Quoted line breaks keep a CSV file from being split, so the part files are
+    read instead where they are kept, each by a task of its own.
+    """
+    reader = spark.read.options(**READ_OPTIONS).schema(schema)
+    fs, marker, _ = _fs(spark, f"{_parts_folder(path)}/_SUCCESS")
+    if not fs.exists(marker):
+        return reader.csv(path)
+    # A part file is read whole and in order; names of part files follow the sort order.
+    return (reader.option("header", "false").csv(_parts_folder(path))
+            .select("*", F.col("_metadata.file_name").alias("_part"), F.monotonically_increasing_id().alias("_at"))
+            .orderBy("_part", "_at").drop("_part", "_at"))
 
 
 def write_json_lines(df: DataFrame, path: str) -> str:

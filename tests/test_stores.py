@@ -11,7 +11,7 @@ from deskflow.operators.quality import conform_tables
 from deskflow.plans import warehouse
 from deskflow.schemas import INPUT_SCHEMAS, WAREHOUSE_SCHEMAS
 from deskflow.session import run_folder
-from deskflow.sources.exports import read_csv, write_single_csv
+from deskflow.sources.exports import READ_OPTIONS, read_csv, write_single_csv
 from deskflow.sources.tables import read_declared
 
 
@@ -36,6 +36,17 @@ def test_csv_keeps_empty_null_and_quotes_apart(spark):
     assert [tuple(row) for row in read_csv(spark, path, frame.schema).collect()] == rows
 
 
+def test_an_export_is_read_back_by_several_tasks_in_file_order(spark):
+    frame = spark.range(1000).select("id", F.concat(F.lit("line\n"), F.col("id")).alias("text")).repartitionByRange(
+        4, F.col("id").desc()).sortWithinPartitions(F.col("id").desc())
+    path = write_single_csv(frame, f"{run_folder(spark, 'csv-test')}/texts.csv")
+    rows = read_csv(spark, path, frame.schema)
+    assert [tuple(row) for row in rows.collect()] == [(i, f"line\n{i}") for i in reversed(range(1000))]
+    assert len({name.rpartition("/")[2] for name in rows.inputFiles()}) == 4
+    one_file = spark.read.options(**READ_OPTIONS).schema(frame.schema).csv(path)
+    assert one_file.collect() == rows.collect()
+
+
 def test_conformed_tables_are_written_with_typed_values(spark):
     # Made-up scores, one of them no number.
     raw = spark.createDataFrame([("a1", "late_parcel", "91.5", "true"), ("a2", "late_parcel", "n/a", None)],
