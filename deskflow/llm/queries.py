@@ -6,11 +6,11 @@ of its table, with digests of the operator's output where that is large.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskflow.llm import (bpe, embedding_dedup, exact_dedup, html_text, packing, secret_scan, shingle_join,
-                          token_counts, toxicity)
+from deskflow.llm import (bpe, embedding_dedup, exact_dedup, html_text, packing, quality_votes, secret_scan,
+                          sharded_kmeans, shingle_join, token_counts, toxicity)
 from deskflow.session import run_folder
 
 TOKEN_LIMIT = 1024
@@ -89,3 +89,23 @@ def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's token ids, packed into sequences of 2,048."""
     return packing.pack(table(spark, sf_dir, "documents")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def cluster_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sixteen clusters of the embeddings, with the inertia of each and of all."""
+    found = sharded_kmeans.cluster(table(spark, sf_dir, "embeddings"))
+    digests = spark.createDataFrame([(number, ",".join(map(str, centroid))) for number, centroid in enumerate(found.centroids)],
+                                    "cluster int, centroid string")
+    inertia = found.assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    inertia = inertia.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))  # a row per cluster
+    return found.assigned.join(F.broadcast(inertia.join(digests, "cluster")), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("centroid", 256).alias("centroid_sha256"))
+
+
+def judge_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents are long enough, not repetitive, and good by the votes of all rules."""
+    found = quality_votes.judge(table(spark, sf_dir, "documents"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return found.withColumn("base_failed", failed).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        (F.col("good") & ~failed).alias("kept"), "quality")
