@@ -58,8 +58,9 @@ def ticket_summary(captures: DataFrame, allowed: DataFrame, label: Column | None
     allowed category id exactly, NULL when no capture qualifies.
 
     ``rule`` gives a category for a capture's text; the latest capture's is
-    returned as ``rule_category_id``. It is computed before the shuffle, so the
-    text itself only moves where a query returns it.
+    returned as ``rule_category_id`` for tickets without a hint label. It is
+    computed before the shuffle, so the text itself only moves where a query
+    returns it, and only for captures whose own hint gives no label.
 
     ``allowed`` holds one column ``category_id``. ``label`` may replace the source hint by any
     Column (for instance a model's prediction); the closed-set check still
@@ -75,7 +76,8 @@ def ticket_summary(captures: DataFrame, allowed: DataFrame, label: Column | None
         src = src.withColumn("category_hint", label)
     ok = allowed.select(F.col("category_id").alias("_ok_id"))
     tagged = src.join(ok, src["category_hint"] == ok["_ok_id"], "left").withColumn(
-        "rule_category_id", F.lit(None).cast("string") if rule is None else rule)
+        "rule_category_id", F.lit(None).cast("string") if rule is None
+        else F.when(F.col("_ok_id").isNull(), rule))
     w = Window.partitionBy("inquiry_id").orderBy(F.col("captured_at").desc(),
                                                 F.col("snapshot_id").desc())
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

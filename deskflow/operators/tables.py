@@ -81,7 +81,7 @@ def latest_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
 SEQ_BUCKET = 1 << 20
 
 
-def _bucket(seq: Column, size: int) -> Column:
+def seq_bucket(seq: Column, size: int) -> Column:
     return ((seq - F.pmod(seq, F.lit(size))) / F.lit(size)).cast("long")
 
 
@@ -98,7 +98,7 @@ def sequence_context(df: DataFrame, key: str, seq: str, value: str, base: DataFr
     ``seq`` must be unique within ``key``.
     """
     w_in = Window.partitionBy(key, "_bk").orderBy(seq)
-    d = (df.withColumn("_bk", _bucket(F.col(seq), bucket))
+    d = (df.withColumn("_bk", seq_bucket(F.col(seq), bucket))
          .withColumn("_prev", F.lag(value).over(w_in))
          .withColumn("_rn", F.row_number().over(w_in)))
     w_b = Window.partitionBy(key).orderBy("_bk")

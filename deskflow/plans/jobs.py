@@ -7,14 +7,15 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskflow.functions.numeric import band, wall_clock
 from deskflow.functions.text import jaccard_pct, word_set
 from deskflow.operators import (classify, corpus, ingest, knowledge, profiles, quality,
-                                scoring, taxonomy)
+                                references, scoring, taxonomy, versions)
 from deskflow.plans.model import DEFAULT_AS_OF, DeskModel
+from deskflow.sources.runs import written
 from deskflow.sources.tables import InputTables
 
 DIVERGENCE_THRESHOLD = 80
@@ -290,6 +291,18 @@ def kb_review_dashboard_history(spark, base_dir):
     return knowledge.weekly_edits(m.enriched, m.valid_events, m.publish_steps)
 
 
+def article_version_impact(spark, base_dir):
+    """Whether editing an article helped: what happened under each of its versions."""
+    m = model(spark, base_dir)
+    tickets = m.ticket_labels
+    judged = m.inputs.assessment_log.dropDuplicates(["assessment_id"]).filter(
+        ~F.col("autofail") & F.col("accuracy_pct").isNotNull())
+    drafts = (answer_overlap(spark, base_dir).withColumn("diverges", diverges())
+              .join(tickets.select("inquiry_id", "opened_at"), "inquiry_id"))
+    periods = written(versions.version_periods(m.enriched, m.publish_steps), "article-versions")
+    return versions.version_impact(periods, tickets.filter(F.col("category_id").isNotNull()), judged, drafts)
+
+
 def revision_diff(spark, base_dir):
     m = model(spark, base_dir)
     return knowledge.revision_diff(knowledge.history_entries(m.publish_steps), m.article_state)
@@ -309,9 +322,18 @@ def answer_overlap(spark, base_dir):
 
 def flag_reply_divergence(spark, base_dir, threshold: float = DIVERGENCE_THRESHOLD):
     overlap = answer_overlap(spark, base_dir)
-    return overlap.select("draft_id", "match_pct",
-                          F.coalesce(F.col("match_pct") < F.lit(threshold), F.lit(False))
-                          .alias("diverges"))
+    return overlap.select("draft_id", "match_pct", diverges(threshold).alias("diverges"))
+
+
+def diverges(threshold: float = DIVERGENCE_THRESHOLD) -> Column:
+    """Whether a known overlap is below the threshold."""
+    return F.coalesce(F.col("match_pct") < F.lit(threshold), F.lit(False))
+
+
+def suggest_reference_answers(spark, base_dir, min_match: int = references.MIN_MATCH):
+    """An answer from the corpus for every ticket that a corpus question resembles."""
+    m = model(spark, base_dir)
+    return references.suggest_answers(m.classified, m.clean_dialogs, min_match)
 
 
 # ---- corpus -------------------------------------------------------------------

@@ -176,6 +176,13 @@ class DeskModel:
                 .select("inquiry_id", "category_id",
                         wall_clock(self.as_of).alias("classified_at")))
 
+    @cached_property
+    def ticket_labels(self) -> DataFrame:
+        """Every ticket with its time and final label, NULL without one; written
+        once, without texts, for queries that join tickets several times."""
+        return written(self.tickets.select("inquiry_id", "opened_at", self._label.alias("category_id")),
+                       "ticket-labels")
+
     @cached_property
     def classified(self) -> DataFrame:
         """Every classified ticket with its canonical and taxonomy columns."""

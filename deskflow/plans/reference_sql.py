@@ -662,3 +662,39 @@ SELECT inquiry_id, captured_at, lead(captured_at) OVER (PARTITION BY inquiry_id
   client_name, agent_id, category_hint
 FROM marked WHERE starts
 """
+SUGGEST_REFERENCE_ANSWERS = _with(r"""
+asked AS (SELECT inquiry_id, category_id,
+                 list_distinct(regexp_extract_all(lower(topic_text), '[\p{L}\p{Nd}]+')) AS a FROM classified),
+known AS (SELECT row_seq, intent AS category_id, response,
+                 list_distinct(regexp_extract_all(lower(instruction), '[\p{L}\p{Nd}]+')) AS b
+          FROM clean WHERE response IS NOT NULL),
+sets AS (SELECT DISTINCT category_id, a FROM asked WHERE len(a) > 0),
+scored AS (SELECT s.category_id, s.a, k.row_seq, k.response,
+                  100.0::DOUBLE * len(list_intersect(s.a, k.b))
+                    / (len(s.a) + len(k.b) - len(list_intersect(s.a, k.b))) AS match_pct
+           FROM sets s JOIN known k USING (category_id)),
+best AS (SELECT * FROM scored WHERE match_pct >= 80
+         QUALIFY row_number() OVER (PARTITION BY category_id, a ORDER BY match_pct DESC, row_seq) = 1)
+SELECT q.inquiry_id, q.category_id, b.row_seq, b.match_pct, """ + CLEANED_TEXT.format(col="b.response") + """ AS reference_answer
+FROM asked q JOIN best b ON b.category_id = q.category_id AND b.a = q.a""")
+ARTICLE_VERSION_IMPACT = _with(_REVIEW + r"""
+versions AS (
+  SELECT category_id, seq AS version_seq, ts AS effective_from FROM steps WHERE text <> prev
+  UNION ALL SELECT category_id, 0, CAST(NULL AS TIMESTAMP) FROM enriched),
+judged AS (SELECT DISTINCT * FROM qa_assessment_log WHERE NOT autofail AND accuracy_pct IS NOT NULL),
+flagged AS (""" + FLAG_REPLY_DIVERGENCE + r"""),
+items AS (
+  SELECT category_id, opened_at AS at, 'ticket' AS kind, CAST(NULL AS DECIMAL(4,1)) AS pct, NULL AS diverges FROM classified
+  UNION ALL SELECT category_id, assessed_at, 'assessment', accuracy_pct, NULL FROM judged
+  UNION ALL SELECT d.category_id, t.opened_at, 'draft', NULL, o.diverges
+  FROM (SELECT DISTINCT draft_id, category_id, inquiry_id FROM reply_drafts) d
+  JOIN tickets t USING (inquiry_id) JOIN flagged o USING (draft_id)),
+dated AS (
+  SELECT i.*, (SELECT max(v.version_seq) FROM versions v WHERE v.category_id = i.category_id
+               AND (v.effective_from IS NULL OR v.effective_from <= i.at)) AS version_seq
+  FROM items i)
+SELECT v.category_id, v.version_seq, v.effective_from,
+       count(*) FILTER (WHERE kind = 'ticket') AS tickets, count(*) FILTER (WHERE kind = 'assessment') AS assessments,
+       CAST((2 * sum(CAST(pct * 10 AS BIGINT)) + count(pct)) // (2 * count(pct)) AS DECIMAL(20,0)) * 0.1 AS accuracy,
+       count(*) FILTER (WHERE kind = 'draft') AS drafts, count(*) FILTER (WHERE diverges) AS diverging_drafts
+FROM versions v LEFT JOIN dated d USING (category_id, version_seq) GROUP BY ALL""")
