@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from heapq import heappop, heappush
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskflow.llm.words import WordTable, byte_level_parts, split_words
-from deskflow.llm.workers import (broadcast, id_and_text, map_batches, once, slices,
-                                  tokenizer_file)
+from deskflow.llm.workers import id_and_text, map_batches, shared_model, slices, tokenizer_file
 
 
 def read_ranks(file: bytes) -> list[bytes]:
@@ -77,6 +76,8 @@ class BytePairCoder:
         self.tokens = read_ranks(file)
         self.whole = PerfectHash(self.tokens)
         self.rank = {token: rank for rank, token in enumerate(self.tokens)}
+        self.singles = [self.rank[bytes([byte])] for byte in range(256)]
+        self.pairs = {(*token,): rank for rank, token in enumerate(self.tokens) if len(token) == 2}
         self.words = WordTable(byte_level_parts, lambda parts: [self.encode_part(p) for p in parts], b"".join,
                                entries=250_000)
 
@@ -88,32 +89,26 @@ class BytePairCoder:
 
     def merge(self, data: bytes) -> list[int]:
         rank, size = self.rank.get, len(data)
+        bits = size.bit_length()             # a heap entry is one number: rank, start, stop
+        place = (1 << bits) - 1
+        ids = [self.singles[byte] for byte in data]
         end = list(range(1, size + 1))       # where the piece that starts here ends
         before = list(range(-1, size))       # where the piece before it starts
-        heap: list[tuple[int, int, int]] = []
-
-        def offer(start: int) -> None:
-            middle = end[start]
-            if middle < size and (r := rank(data[start:end[middle]])) is not None:
-                heappush(heap, (r, start, end[middle]))
-
-        for start in range(size - 1):
-            offer(start)
+        heap = [((r << bits) + start << bits) + start + 2
+                for start, r in enumerate(map(self.pairs.get, zip(data, data[1:]))) if r is not None]
+        heapify(heap)
         while heap:
-            _, start, stop = heappop(heap)
+            entry = heappop(heap)
+            stop, start = entry & place, entry >> bits & place
             middle = end[start]
             if not start < middle < stop or end[middle] != stop:
                 continue                     # one of the two pieces has merged since
-            end[start], end[middle] = stop, 0
-            before[stop] = start
-            offer(start)
-            if start:
-                offer(before[start])
-        ids, start = [], 0
-        while start < size:
-            ids.append(self.rank[data[start:end[start]]])
-            start = end[start]
-        return ids
+            ids[start], end[start], end[middle], before[stop] = entry >> 2 * bits, stop, 0, start
+            if stop < size and (r := rank(data[start:end[stop]])) is not None:
+                heappush(heap, ((r << bits) + start << bits) + end[stop])
+            if start and (r := rank(data[before[start]:stop])) is not None:
+                heappush(heap, ((r << bits) + before[start] << bits) + stop)
+        return [own for own, stop in zip(ids, end) if stop]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text, as little-endian 32-bit bytes."""
@@ -138,10 +133,10 @@ def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
     One row per input row, repeated rows included. A null or empty text has no
     ids; a null id column value stays null. Special tokens are ordinary text.
     """
-    file = broadcast(docs.sparkSession, tokenizer_file(ranks, tokenizer_dir))
+    model = shared_model(docs.sparkSession, tokenizer_file(ranks, tokenizer_dir), BytePairCoder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = once(("bpe", ranks), lambda: BytePairCoder(file.value))
+        coder = model()
         for batch in batches:
             texts, done = batch.column(1).to_pylist(), 0
             for a, b in slices(texts, 1_000_000):
@@ -161,10 +156,10 @@ def decode(encoded: DataFrame, id_col: str = "doc_id", ids_col: str = "ids", *,
            ranks: str = "byte_bpe_50k.tiktoken", tokenizer_dir: str | None = None) -> DataFrame:
     """The bytes that each list of ids stands for: (id, ids, data binary).
     A null list decodes to no bytes."""
-    file = broadcast(encoded.sparkSession, tokenizer_file(ranks, tokenizer_dir))
+    model = shared_model(encoded.sparkSession, tokenizer_file(ranks, tokenizer_dir), read_ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = once(("tokens", ranks), lambda: read_ranks(file.value))
+        tokens = model()
         for batch in batches:
             data = [b"".join(map(tokens.__getitem__, ids.values.to_numpy(zero_copy_only=False).tolist()))
                     if ids.is_valid else b"" for ids in batch.column(1)]

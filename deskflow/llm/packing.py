@@ -23,8 +23,7 @@ from tokenizers import Tokenizer
 
 from deskflow.llm.token_counts import RaggedMerger
 from deskflow.llm.words import WordTable
-from deskflow.llm.workers import (broadcast, id_and_text, map_batches, once, slices,
-                                  tokenizer_file)
+from deskflow.llm.workers import id_and_text, map_batches, shared_model, slices, tokenizer_file
 
 ITEM = 4  # bytes of a token id
 SCHEMA = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
@@ -142,10 +141,10 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
     Sequence ids join the task's partition number and a running number, so a
     task that runs again gives the same ids.
     """
-    model = broadcast(docs.sparkSession, tokenizer_file(tokenizer, tokenizer_dir))
+    model = shared_model(docs.sparkSession, tokenizer_file(tokenizer, tokenizer_dir), WordEncoder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = once(("pack", tokenizer), lambda: WordEncoder(model.value))
+        encoder = model()
         end = np.array([end_id], "<u4").tobytes()
 
         def documents() -> Iterator[tuple[int, bytes]]:

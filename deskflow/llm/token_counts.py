@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from deskflow.llm.words import WordTable, byte_level_parts, split_words
-from deskflow.llm.workers import (broadcast, id_and_text, map_batches, once, slices,
-                                  tokenizer_file)
+from deskflow.llm.workers import id_and_text, map_batches, shared_model, slices, tokenizer_file
 
 NO_RANK = np.iinfo(np.int32).max
 
@@ -159,10 +158,10 @@ def count_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     tokens. One row per input row, repeated rows included; a null or empty text
     has 0 bytes and 0 tokens, and a null id stays null.
     """
-    model = broadcast(docs.sparkSession, tokenizer_file(tokenizer, tokenizer_dir))
+    model = shared_model(docs.sparkSession, tokenizer_file(tokenizer, tokenizer_dir), TokenCounter)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = once(("count", tokenizer), lambda: TokenCounter(model.value))
+        counter = model()
         for batch in batches:
             texts = batch.column(1).to_pylist()
             tokens = [n for a, b in slices(texts) for n in counter.count(texts[a:b])]

@@ -32,28 +32,47 @@ def byte_level_parts(word: str) -> list[str]:
     return [word] if word[1:].isalpha() and word[0] == " " else BYTE_LEVEL.findall(word)
 
 
-class WordTable(dict):
+class Recent(dict):
+    """A table of about ``entries`` keys that forgets those not used for longest.
+
+    When it is full, a new generation starts; keys of the one before are taken over
+    when they are used again, and the rest is dropped with the next generation.
+    """
+
+    def __init__(self, entries: int):
+        super().__init__()
+        self.entries, self.before = entries, {}
+
+    def missing(self, keys: set) -> set:
+        """The keys that are not held; the others stay for this generation."""
+        if len(self) > self.entries // 2:
+            self.before = dict(self)
+            self.clear()
+        new = keys - self.keys()
+        known = new & self.before.keys()
+        self.update(zip(known, map(self.before.__getitem__, known)))
+        return new - known
+
+
+class WordTable(Recent):
     """Results per word, computed for all new words of a batch at once.
 
     ``parts_of`` splits a word into parts, ``encode`` gives one result per part
-    and ``join`` makes a word's result of several. Words and parts of earlier
-    batches are kept up to ``entries`` each, then dropped together, so memory
-    follows that bound or the words of one batch.
+    and ``join`` makes a word's result of several. About ``entries`` words, and as
+    many parts, are kept between batches, so memory follows that bound or the words
+    of one batch.
     """
 
     def __init__(self, parts_of: Callable[[str], list[str]], encode: Callable[[list[str]], Iterable],
                  join: Callable[[Iterable], object], entries: int = 500_000):
-        super().__init__()
-        self.parts_of, self.encode, self.join, self.entries = parts_of, encode, join, entries
-        self.parts: dict = {}
+        super().__init__(entries)
+        self.parts_of, self.encode, self.join = parts_of, encode, join
+        self.parts = Recent(entries)
 
     def learn(self, words: set[str]) -> None:
-        if len(self) > self.entries or len(self.parts) > self.entries:
-            self.clear()
-            self.parts.clear()
-        new = list(words - self.keys())
+        new = list(self.missing(words))
         split = list(map(self.parts_of, new))
-        parts = list(set(chain.from_iterable(split)) - self.parts.keys())
+        parts = list(self.parts.missing(set(chain.from_iterable(split))))
         if parts:
             self.parts.update(zip(parts, self.encode(parts), strict=True))
         known, join = self.parts.__getitem__, self.join

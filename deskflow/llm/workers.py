@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Callable, Iterator
 
@@ -30,11 +31,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
 _MODELS: dict = {}
 
 
-def once(key, build: Callable):
-    """``build()`` once per Python worker, for models that tasks share."""
-    if key not in _MODELS:
-        _MODELS[key] = build()
-    return _MODELS[key]
+def shared_model(spark: SparkSession, file: bytes, build: Callable[[bytes], object]) -> Callable[[], object]:
+    """A function for tasks that gives ``build(file)``, made once per Python worker.
+    Files are told apart by their content, so a worker can serve several."""
+    sent, key = broadcast(spark, file), (build.__qualname__, hashlib.sha256(file).digest())
+
+    def model():
+        if key not in _MODELS:
+            _MODELS[key] = build(sent.value)
+        return _MODELS[key]
+
+    return model
 
 
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]],
