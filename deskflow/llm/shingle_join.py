@@ -197,6 +197,14 @@ def truly_link(sets: list[np.ndarray], percent: int):
     return linked
 
 
+def telling_entries(entries: DataFrame) -> DataFrame:
+    """The index entries worth comparing, of rows (entry, id): those of several ids,
+    and only one of all that hold the same ids, as similar sets agree in many."""
+    names = [F.bit_xor(F.xxhash64("id", F.lit(seed))).alias(f"name_{seed}") for seed in (1, 2)]
+    held = entries.groupBy("entry").agg(F.count("*").alias("ids"), F.min("id").alias("least"), *names).where("ids > 1")
+    return held.groupBy("ids", "least", "name_1", "name_2").agg(F.min("entry").alias("entry")).select("entry")
+
+
 def between_blocks(linked, block: np.ndarray, split: bool):
     """Only pairs from different blocks, where a group is split."""
     return (lambda i, others: linked(i, others) & (block[others] != block[i])) if split else linked
@@ -236,7 +244,8 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     rows = written(map_batches(everything, measure, "id bigint, size bigint, key binary, profile binary"), "shingle-sets")
     least = -(-percent // (100 - percent))
-    distinct = rows.where("key IS NOT NULL AND id IS NOT NULL").groupBy("key").agg(F.min("id").alias("id"))
+    distinct = written(rows.where("key IS NOT NULL AND id IS NOT NULL").groupBy("key").agg(
+        F.min("id").alias("id"), F.first("size").alias("size"), F.first("profile").alias("profile")), "distinct-sets")
     band = F.floor(F.log(F.col("size") / least) / float(np.log(BAND)) + 1e-9).cast("int") + 1
     counted = rows.where(F.col("size") >= least).groupBy(band.alias("band")).count().collect()
     bands = {row.band: row["count"] for row in counted}
@@ -285,13 +294,14 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield edges(group.column("id").to_numpy(),
                         spanning_links(group.num_rows, between_blocks(linked, group.column("block").to_numpy(), split)))
 
-    # One id stands for all copies of a set; an entry that only copies share drops out.
-    named = (shared.join(rows.select("id", "key", "size", "profile"), "id").drop("id")
-             .join(distinct, "key").select("entry", "id", "size", "profile").distinct())
+    # One id stands for all copies of a set.
+    first = rows.select("id", "key").join(distinct.select("key", F.col("id").alias("first")), "key")
+    entries = written(shared.join(first.select("id", "first").distinct(), "id")
+                      .select("entry", F.col("first").alias("id")).distinct(), "index-entries")
     keys = ["entry", "block_a", "block_b"]
-    blocks = in_blocks(named.withColumn("one", F.lit(1)), ["entry"], "one", members)
-    near = (blocks.select(*keys, "block", "id", "size", "profile").repartition(*keys).sortWithinPartitions(*keys)
-            .mapInArrow(compare_profiles, "a bigint, b bigint").distinct())
+    blocks = in_blocks(entries.join(telling_entries(entries), "entry").withColumn("one", F.lit(1)), ["entry"], "one", members)
+    near = (blocks.join(distinct.select("id", "size", "profile"), "id").select(*keys, "block", "id", "size", "profile")
+            .repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare_profiles, "a bigint, b bigint").distinct())
     groups = connected_components(near)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -306,7 +316,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     links = (texts.join(sized, "id").select(*keys, "block", "id", "text").repartition(*keys)
              .sortWithinPartitions(*keys).mapInArrow(verify, "a bigint, b bigint"))
     parts = connected_components(links)
-    return (rows.select("id", "size", "key").join(distinct.withColumnRenamed("id", "first"), "key", "left")
+    return (rows.select("id", "size", "key").join(distinct.select("key", F.col("id").alias("first")), "key", "left")
             .join(parts.withColumnRenamed("id", "first"), "first", "left")
             .select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
                     F.coalesce("component", "first", "id").alias("component_id")))
