@@ -67,7 +67,7 @@ class Model:
 
 
 def fit(features: list[np.ndarray], toxic: np.ndarray, *, smoothing: float = 10.0,
-        penalty: float = 0.3, steps: int = 60) -> Model:
+        penalty: float = 0.3, steps: int = 200) -> Model:
     """Train on the distinct n-grams of labelled texts.
 
     ``smoothing`` counts draw rare n-grams to a ratio of 1, ``penalty`` is the L2
@@ -102,22 +102,36 @@ def fit(features: list[np.ndarray], toxic: np.ndarray, *, smoothing: float = 10.
         bias_ahead = bias_following + momentum * (bias_following - bias)
         now, bias = following, bias_following
     weights[used] = now * ratio
-    return Model(weights.astype(np.float32), float(bias))
+    margin = np.bincount(row, weights[used][column], len(features))
+    return Model(weights.astype(np.float32), -boundary(margin, toxic))
+
+
+def boundary(margin: np.ndarray, toxic: np.ndarray) -> float:
+    """The margin that best parts both classes, halfway between its neighbours.
+
+    Errors count by their share of the class. Toxic texts are rare, so the trained
+    intercept alone would give them scores below one half.
+    """
+    order = np.argsort(margin)
+    margin, toxic = margin[order], toxic[order]
+    errors = np.cumsum(toxic / toxic.sum() - (1 - toxic) / (1 - toxic).sum())[:-1]
+    gaps = np.where(np.isclose(errors, errors.min()), np.diff(margin), -1)
+    best = int(gaps.argmax())
+    return float((margin[best] + margin[best + 1]) / 2)
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "toxic", *, rows: int = 2_000, longest: int = 20_000) -> Model:
+          label_col: str = "toxic", *, rows: int = 2_000) -> Model:
     """Fit a model on a fixed sample of labelled texts.
 
-    At most ``rows`` labels are taken, in the order of a hash of their id, and of
-    these the texts of up to ``longest`` characters. Their n-grams are found where
-    the texts are; one task fits the model. Rows without a label are passed over.
+    At most ``rows`` labels are taken, in the order of a hash of their id. The
+    n-grams of their whole texts are found where the texts are; one task fits the
+    model. Rows without a label are passed over.
     """
     chosen = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
               .select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
               .orderBy(F.xxhash64("id"), "toxic").limit(rows))
-    texts = (id_and_text(docs, id_col, text_col).where(F.length("text") <= longest)
-             .join(F.broadcast(chosen), "id").select("text", "toxic"))
+    texts = id_and_text(docs, id_col, text_col).join(F.broadcast(chosen), "id").select("text", "toxic")
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features = Features()
