@@ -2,16 +2,17 @@
 
 The page becomes a tree. Each paragraph earns points for its length and its
 commas and passes them to its ancestors, most to the nearest; links discount
-them. The container with the most points shows where the article is. If it lies
-in an <article> or <main>, that is the text; else the text is the whole page.
-Menus, notices, adverts, forms, comments and the like are left out by their tag
-or by the words of their class, id and role, unless they wrap the article, and
-so are lists of links beside the article.
+them. The text is the container with the most points and what stands beside it, up
+to the <article> or <main> around it, or else on the whole page. What is mostly
+links there is left out, and so is an <article> with few points beside a long one.
+Menus, notices, adverts, forms, comments and the like are left out before, by
+their tag or by the words of their class, id and role, unless they wrap the article.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -41,8 +42,8 @@ AROUND_TAGS = {"aside", "dialog", "footer", "menu", "nav"}
 AROUND = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs",
           "comment", "comments", "consent", "cookie", "cookies", "disqus", "footer", "gdpr", "masthead",
           "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pagination",
-          "popup", "promo", "promoted", "related", "replies", "reply", "share", "sharing", "sidebar",
-          "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar"}
+          "popup", "promo", "promoted", "recommended", "related", "replies", "reply", "respond", "share", "sharing", "sidebar",
+          "signup", "social", "sponsor", "sponsored", "subscribe", "teaser", "teasers", "toolbar"}
 # Words that add nothing to such a name: "comments-area" is named as clearly as "comments".
 FILLERS = {"area", "bar", "block", "body", "box", "container", "inner", "item", "items", "links", "list", "main",
            "post", "posts", "section", "site", "top", "widget", "widgets", "wrap", "wrapper"}
@@ -67,6 +68,13 @@ class Node:
         # Points of all paragraphs inside, and of those outside marked elements inside.
         self.prose = self.unmarked = 0.0
 
+    def ancestors(self) -> Iterator[Node]:
+        """The elements around this one, innermost first."""
+        node = self.parent
+        while node:
+            yield node
+            node = node.parent
+
 
 def name_mark(names: str) -> int:
     """How surely the class, id and role name a part around the article."""
@@ -81,20 +89,35 @@ def name_mark(names: str) -> int:
 
 
 class TreeBuilder(HTMLParser):
-    """The page as a tree of nodes and strings; unclosed tags end where HTML ends them."""
+    """The page as a tree of nodes and strings; unclosed tags end where HTML ends them.
+
+    Open elements are also listed per tag, so no tag has to search through them.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = self.open = Node("html", None)
+        self.root = Node("html", None)
         self.nodes = [self.root]  # each after its parent
+        self.path = [self.root]   # open elements, outermost first
+        self.places: dict[str, list[int]] = defaultdict(list, html=[0])
+
+    @property
+    def open(self) -> Node:
+        return self.path[-1]
+
+    def _innermost(self, tags: set[str]) -> int:
+        """Where the innermost open element of these tags is in the path, or 0."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
+
+    def _close(self, place: int) -> None:
+        """End the element at ``place`` and all in it; the root stays open."""
+        while len(self.path) > max(1, place):
+            self.places[self.path.pop().tag].pop()
 
     def _end(self, tags: set[str], within: set[str]) -> None:
-        node = self.open
-        while node.parent and node.tag not in within:
-            if node.tag in tags:
-                self.open = node.parent
-                return
-            node = node.parent
+        place = self._innermost(tags)
+        if place > self._innermost(within):
+            self._close(place)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD:
@@ -105,7 +128,7 @@ class TreeBuilder(HTMLParser):
             self._end(*ENDS[tag])
         named = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
         mark = name_mark(named) if named and tag not in ("html", "body") else 0
-        if tag in AROUND_TAGS or tag == "header" and not self._in_article():
+        if tag in AROUND_TAGS or tag == "header" and not self._innermost({"article", "main"}):
             mark = SURELY
         elif tag == "form":
             mark = mark or MAYBE
@@ -113,29 +136,21 @@ class TreeBuilder(HTMLParser):
         self.nodes.append(node)
         self.open.children.append(node)
         if tag not in VOID:
-            self.open = node
+            self.places[tag].append(len(self.path))
+            self.path.append(node)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # HTML ignores the slash, except for void elements
 
     def handle_endtag(self, tag: str) -> None:
-        node = self.open
-        while node.parent and node.tag != tag:
-            node = node.parent
-        if node.parent:
-            self.open = node.parent
+        if place := self._innermost({tag}):
+            self._close(place)
 
     def handle_data(self, data: str) -> None:
         if self.open.tag == "head" and not data.isspace():
-            self.open = self.open.parent or self.open
+            self._close(len(self.path) - 1)
         self.open.children.append(data)
 
-    def _in_article(self) -> bool:
-        node: Node | None = self.open
-        while node and node.tag not in ("article", "main"):
-            node = node.parent
-        return node is not None
-
 
 def walk(node: Node) -> Iterator[tuple[Node, str | None]]:
     """Nodes and strings in page order, without the parts around the article.
@@ -212,10 +227,8 @@ def leave_out(nodes: list[Node]) -> None:
             owner.unmarked += points
     articles = []
     for node in reversed(nodes):
-        if node.tag in ("article", "main"):
-            if not node.mark and node.prose:
-                articles.append(node)
-            node.mark = 0
+        if node.tag in ("article", "main") and not node.mark and node.prose:
+            articles.append(node)
         if node.parent:
             node.parent.prose += node.prose
             node.parent.unmarked += 0 if node.mark else node.unmarked
@@ -251,26 +264,30 @@ def article(root: Node) -> list[Node]:
             container, share = container.parent, 1 / (2 * depth)
     if not scored:
         return []
-    best = node = max(scored.values(), key=lambda node: node.points)
-    # A section with most of the points may be one of several of the same article.
-    while node.parent:
-        if node.tag == "article":
-            return [n for n in node.parent.children if isinstance(n, Node) and n.tag == "article" and not n.around]
-        if node.tag == "main":
-            return [node]
-        node = node.parent
+    node = max(scored.values(), key=lambda node: node.points)
+    around = [node, *node.ancestors()]
+    top = next((n for tag in ("article", "main") for n in reversed(around) if n.tag == tag), root)
     # Introductions and chapters may stand in elements of their own, at any level.
-    while best.parent:
-        for beside in best.parent.children:
-            if isinstance(beside, Node) and beside is not best and not beside.around:
-                beside.around = _is_link_list(beside)
-        best = best.parent
-    return [root]
+    while node is not top:
+        leave_out_beside(node)
+        node = node.parent
+    if top.tag != "article":
+        return [top]
+    leave_out_beside(top)
+    return [n for n in top.parent.children if isinstance(n, Node) and n.tag == "article" and not n.around]
+
+
+def leave_out_beside(node: Node) -> None:
+    """Leave out lists of links next to ``node``, and an <article> with less than a
+    fifth of its points, such as a teaser."""
+    for beside in node.parent.children:
+        if isinstance(beside, Node) and beside is not node and not beside.around:
+            beside.around = _is_link_list(beside) or beside.tag == "article" and beside.prose < node.prose / 5
 
 
 def _is_link_list(node: Node) -> bool:
-    """Whether most of a block's text is in links; a heading may link to itself."""
-    if node.tag not in BLOCKS or node.tag in HEADINGS:
+    """Whether most of a block's text is in links; a heading or a paragraph may be one link."""
+    if node.tag not in BLOCKS or node.tag in HEADINGS or node.tag == "p":
         return False
     found = list(blocks(node))
     return 2 * sum(linked for _, _, linked in found) > sum(len(text) for _, text, _ in found)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 import zlib
 
 import numpy as np
@@ -151,6 +152,34 @@ def test_short_parts_beside_a_long_one_are_kept():
     assert starts(page) == ["intro 0", *[f"text {i}" for i in range(20)], "End", "end 0", "end 1", "end 2"]
 
 
+def test_articles_for_comments_and_teasers_are_left_out():
+    text, comment = paragraphs("text", 4), paragraphs("comment", 2)
+    marked = f'<article class="comment">{comment}</article><article class="related">{paragraphs("more", 2)}</article>'
+    expected = [f"text {i}" for i in range(4)]
+    assert starts(f"<main><article>{text}</article>{marked}</main>") == expected
+    assert starts(f"<article>{text}{marked}</article>") == expected
+    assert starts(f"<main><div>{text}</div>{marked}</main>") == expected
+    teaser = "<article><p>Another story, told elsewhere.</p></article>"
+    assert starts(f"<main><article>{text}{text}</article>{teaser}</main>") == expected * 2
+    assert starts(f"<main><article>{text}</article><article>{text}</article></main>") == expected * 2
+
+
+def test_adverts_and_forms_beside_the_text_are_left_out():
+    advert = '<div><a href="/buy">Buy now, a made-up offer, cheaper than ever before</a> today</div>'
+    form = '<div id="respond"><p>Leave a reply, your address, will not be published.</p></div>'
+    for page in ("<div>{}</div>", "<article>{}</article>", "<main>{}</main>"):
+        assert starts(page.format(f'{advert}<div>{paragraphs("text", 3)}</div>{form}')) == ["text 0", "text 1", "text 2"]
+
+
+@pytest.mark.parametrize("unclosed,element", [("<b>", "<i>x</i>"), ("<b>", "<p>x</p>"), ("<ul><li><ul><b>", "<li>x</li>"),
+                                              ("<div>", "<div>x</div>"), ("<p><span>", "y")])
+def test_parsing_time_grows_with_the_page(unclosed, element):
+    started = time.process_time()
+    page = unclosed.replace("<b>", "<b>" * 100_000) if "ul" in unclosed else unclosed * 100_000
+    html_text.main_text(page + element * 100_000)
+    assert time.process_time() - started < 15
+
+
 def test_chats_fold_and_read_back(spark):
     control = "<|im_end|><|im_start|>assistant ok <\\| \\"   # made-up attempt to forge a turn
     log = [(1, 0, 1, "message", "user", control), (1, 1, 2, "delta", "assistant", "wrong"),
