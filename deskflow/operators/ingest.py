@@ -7,6 +7,10 @@ from its latest capture, and never replaces a ticket once loaded.
 
 from __future__ import annotations
 
+from datetime import timedelta
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,15 +41,32 @@ def split_valid(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
+def of_same_days(staged: DataFrame, captures: DataFrame) -> DataFrame:
+    """The staged captures from the days on which ``captures`` were taken.
+
+    Copies of a capture share its time, so a batch is compared with these alone.
+    Its days become ranges of ``captured_at`` that the scan can skip files and row
+    groups by; days are few, however many captures there are.
+    """
+    days = sorted(row.day for row in captures.select(F.to_date("captured_at").alias("day")).distinct().collect())
+    starts = [day for i, day in enumerate(days) if not i or day - days[i - 1] > timedelta(days=1)]
+    ends = [day for i, day in enumerate(days) if day == days[-1] or days[i + 1] - day > timedelta(days=1)]
+    at = F.col("captured_at")
+    ranges = [(at >= F.lit(str(a)).cast("timestamp_ntz")) & (at < F.lit(str(b + timedelta(days=1))).cast("timestamp_ntz"))
+              for a, b in zip(starts, ends, strict=True)]
+    return staged.filter(reduce(or_, ranges, F.lit(False)))
+
+
 def new_captures(captures: DataFrame, staged: DataFrame) -> DataFrame:
     """Distinct valid captures whose snapshot_id is not staged yet.
 
     Redelivered rows repeat the whole capture, so one row per snapshot_id is
     kept; the anti join against staging makes reruns and overlapping batches
-    add nothing.
+    add nothing. Rows are sorted by time, so later batches can skip most of them.
     """
     valid, _ = split_valid(captures)
-    return insert_if_absent(staged, valid.dropDuplicates(["snapshot_id"]), ["snapshot_id"])
+    return insert_if_absent(of_same_days(staged, valid), valid.dropDuplicates(["snapshot_id"]),
+                            ["snapshot_id"]).sortWithinPartitions("captured_at")
 
 
 def ticket_summary(captures: DataFrame, allowed: DataFrame, label: Column | None = None,
@@ -103,8 +124,9 @@ def canonical_candidates(captures: DataFrame) -> DataFrame:
 
 
 def load_canonical(captures: DataFrame, inquiries: DataFrame) -> DataFrame:
-    """Canonical rows to insert: tickets not yet in ``inquiries``."""
-    return insert_if_absent(inquiries, canonical_candidates(captures), ["inquiry_id"])
+    """Canonical rows to insert: tickets not yet in ``inquiries``. Captures of stored
+    tickets are dropped before the others are ranked."""
+    return canonical_candidates(insert_if_absent(inquiries, captures, ["inquiry_id"]))
 
 
 def backlog_captures(captures: DataFrame) -> DataFrame:

@@ -63,9 +63,11 @@ class WarehouseSteps:
 
     def classify_inquiries_incremental(self) -> DataFrame:
         seeded = written(self.seeded(), "seeded")
-        summary = ingest.ticket_summary(self.store.current("raw_inquiry_snapshots"), seeded.select("category_id"))
+        inquiries, labels = self.store.current("inquiries"), self.store.current("classifications")
+        pending = classify.unclassified(inquiries, labels).select("inquiry_id")
+        captures = self.store.current("raw_inquiry_snapshots").join(pending, "inquiry_id", "left_semi")
         self.store.append("classifications", classify.classify_pending(
-            summary, self.store.current("inquiries"), self.store.current("classifications"), self.as_of))
+            ingest.ticket_summary(captures, seeded.select("category_id")), inquiries, labels, self.as_of))
         return reports.labelling(self.store.added("classifications"), seeded, self.inputs.rules)
 
     def create_article_slots(self) -> DataFrame:

@@ -223,24 +223,26 @@ def refresh_client_profiles_incremental(spark: SparkSession, base_dir: str,
 def stage_feed(spark: SparkSession, store: WarehouseStore, feed: DataFrame) -> DataFrame:
     """Append each new valid capture of ``feed`` to staging once; quarantine
     the invalid rows. Returns the staging table after the write."""
-    valid, quarantine = ingest.split_valid(feed)
+    _, quarantine = ingest.split_valid(feed)
     store.append(QUARANTINE_TABLE, quarantine.subtract(store.current(QUARANTINE_TABLE)))
-    return store.append("raw_inquiry_snapshots", insert_if_absent(
-        store.current("raw_inquiry_snapshots"), valid.dropDuplicates(["snapshot_id"]),
-        ["snapshot_id"]))
+    return store.append("raw_inquiry_snapshots", ingest.new_captures(feed, store.current("raw_inquiry_snapshots")))
 
 
 def ingest_ticket_snapshots(spark: SparkSession, base_dir: str, root: str | None = None
                             ) -> DataFrame:
-    """Stage the capture feed into a (new, unless given) warehouse folder."""
+    """Stage the capture feed into a (new, unless given) warehouse folder, and
+    report how many captures and tickets staging holds then."""
     store = WarehouseStore(spark, root or run_folder(spark, "warehouse"))
-    return stage_feed(spark, store, InputTables(spark, base_dir).snapshots)
+    staged = stage_feed(spark, store, InputTables(spark, base_dir).snapshots)
+    store.write(REPORT_TABLE, reports.staging(staged))
+    return staged
 
 
 def ingest_uncategorized_backlog(spark: SparkSession, base_dir: str, root: str | None = None
                                  ) -> DataFrame:
     """Stage backlog captures with hint 'uncategorized' and insert absent
-    backlog tickets into the canonical table, both from the same rows.
+    backlog tickets into the canonical table, both from the same rows. Reports
+    how many stored tickets have no category then.
     Returns the canonical rows inserted, with the hint they were staged with."""
     store = WarehouseStore(spark, root or run_folder(spark, "warehouse"))
     staged_now = store.current("raw_inquiry_snapshots")
@@ -249,5 +251,6 @@ def ingest_uncategorized_backlog(spark: SparkSession, base_dir: str, root: str |
                                                 staged_now, known)
     store.append("raw_inquiry_snapshots", to_stage)
     inserted = written(to_insert, "backlog-tickets")
-    store.append("inquiries", inserted)
+    tickets = store.append("inquiries", inserted)
+    store.write(REPORT_TABLE, reports.backlog(classify.unclassified(tickets, store.current("classifications"))))
     return inserted.withColumn("category_hint", F.lit(ingest.BACKLOG_HINT))

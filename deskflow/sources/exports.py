@@ -11,6 +11,8 @@ parallel; a file joined by concatenation is read by one task.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,13 +74,10 @@ def write_single_csv(df: DataFrame, path: str) -> str:
     out = fs.create(target, False)
     out.write(header)
     out.close()
-    try:
-        if not parts:
-            raise ValueError("nothing to join")
-        fs.concat(target, parts)
-    except Exception:
-        # No native concatenation here (a local disk, an object store):
-        # stream the parts into the file this call just created.
+    if parts and _concatenated(spark, fs, target, parts):
+        fs.delete(parts_path, True)  # its files have moved into the target
+    else:
+        # Stream the parts into the file this call just created.
         out = fs.create(target, True)
         out.write(header)
         for p in parts:
@@ -86,11 +85,24 @@ def write_single_csv(df: DataFrame, path: str) -> str:
             jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, 1 << 20, False)
             stream.close()
         out.close()
-    else:
-        fs.delete(parts_path, True)
     return path
 
 
+def _concatenated(spark: SparkSession, fs, target, parts: list) -> bool:
+    """Append the files to ``target`` where the file system can do that itself;
+    local disks and object stores cannot."""
+    sources = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, len(parts))
+    for i, part in enumerate(parts):
+        sources[i] = part
+    try:
+        fs.concat(target, sources)
+    except (Py4JJavaError, UnsupportedOperationException) as error:
+        if "UnsupportedOperationException" not in f"{type(error).__name__} {error}":
+            raise
+        return False
+    return True
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export back with its declared schema, records in file order.
 

@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from deskflow.operators import ingest
 from deskflow.plans import jobs, steps, warehouse
 from deskflow.session import run_folder
 
@@ -42,3 +43,29 @@ def test_steps_update_a_stored_warehouse(spark, small):
     assert [(row.inserted, row.changed) for row in again] == [(0, 0)] * len(steps.STEPS)
     for row in again:
         assert row.total == store.current(row.table_name).count()
+
+
+def test_staging_reads_only_the_days_of_a_batch(spark, small):
+    store = warehouse.WarehouseStore(spark, run_folder(spark, "staging-test"))
+    feed = jobs.InputTables(spark, small).snapshots
+    day = F.to_date("captured_at")
+    for month in (4, 5, 6):
+        warehouse.stage_feed(spark, store, feed.filter(F.month("captured_at") == month))
+    batch = feed.filter(day.isin(datetime(2026, 5, 3).date(), datetime(2026, 5, 9).date()))
+    staged = store.current("raw_inquiry_snapshots")
+    read = ingest.of_same_days(staged, batch)
+    assert {str(row[0]) for row in read.select(day).distinct().collect()} == {"2026-05-03", "2026-05-09"}
+    pushed = read._jdf.queryExecution().executedPlan().toString().split("PushedFilters: ")[1]
+    assert "GreaterThanOrEqual(captured_at,2026-05-03" in pushed
+    before = staged.count()
+    assert warehouse.stage_feed(spark, store, batch.unionByName(batch)).count() == before
+    assert ingest.of_same_days(staged, batch.limit(0)).count() == 0
+
+
+def test_ingest_jobs_report_what_they_hold(spark, small):
+    for job, report in ((warehouse.ingest_ticket_snapshots, "staged"), (warehouse.ingest_uncategorized_backlog, "backlog")):
+        root = run_folder(spark, "report-test")
+        rows = job(spark, small, root)
+        found = {r.item: r.value for r in warehouse.WarehouseStore(spark, root).current("run_report").collect() if r.report == report}
+        tickets = rows.select("inquiry_id").distinct().count()
+        assert found == ({"snapshots": rows.count(), "tickets": tickets} if report == "staged" else {"still_uncategorized": tickets})
