@@ -164,3 +164,20 @@ def test_answer_overlap_laws(spark):
     assert got[1] == (100.0, 100.0)
     assert abs(got[2][0] - 100 / 3) < 1e-9 and got[2][0] == got[2][1]
     assert got[3] == (100.0, 100.0) and got[4] == (None, None) and got[5] == (50.0, 50.0)
+
+
+def test_scorecards_nest_the_agents_figures(spark, small):
+    m = jobs.model(spark, small)
+    cells, newest = {}, {}
+    for row in m.cells.collect():
+        cells.setdefault(row.agent_id, {})[row.category_id] = (row.accuracy_pct, row.n)
+    for row in m.examples.orderBy("rank").collect():
+        newest.setdefault(row.category_id, []).append(row.inquiry_id)
+    cards = jobs.scorecard_documents(spark, small).collect()
+    assert {card.agent_id for card in cards} == {row.agent_id for row in m.inputs.agents.collect()}
+    for card in cards:
+        assert [c.criterion for c in card.criteria] == ["accuracy", "instruction", *scoring.MARK_CRITERIA]
+        listed = card.criteria[0].by_category
+        assert {c.category_id: (c.pct, c.n) for c in listed} == cells.get(card.agent_id, {})
+        assert all(c.examples == newest.get(c.category_id, []) for c in listed)
+        assert sum(c.n for c in listed) == (card.sample_total or 0)
