@@ -23,7 +23,7 @@ ROUTED = "label bigint, width bigint, cell bigint, home bigint, id bigint, copie
 KEYS = ["label", "width", "cell", "block_a", "block_b"]
 
 
-def unit(rows: list) -> np.ndarray:
+def unit(rows: list | np.ndarray) -> np.ndarray:
     vectors = np.array(rows, float)
     vectors = vectors / np.abs(vectors).max(1, keepdims=True)  # squares of tiny or huge values stay finite
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -72,23 +72,26 @@ def link_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, copies, labels, vectors = (column.to_pylist() for column in batch.columns)
-            for width in {len(vector) for vector in vectors}:
-                at = [i for i, vector in enumerate(vectors) if len(vector) == width]
-                units = unit([vectors[i] for i in at])
+            ids, copies, labels = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
+            values = batch.column(3).flatten().to_numpy(zero_copy_only=False)
+            widths = batch.column(3).value_lengths().to_numpy(zero_copy_only=False)
+            starts = np.cumsum(widths) - widths
+            for width in np.unique(widths):
+                at = np.flatnonzero(widths == width)
+                units = unit(values[starts[at][:, None] + np.arange(width)])
                 own, near = (cells(units, centres, reach) if width == centres.shape[1]
                              else (np.zeros(len(at), int), np.ones((len(at), 1), bool)))
                 row, cell = np.nonzero(near)
                 yield pa.RecordBatch.from_pydict({
-                    "label": [labels[at[i]] for i in row], "width": np.full(len(row), width), "cell": cell,
-                    "home": own[row], "id": [ids[at[i]] for i in row], "copies": [copies[at[i]] for i in row],
-                    "vector": list(units[row])})
+                    "label": labels[at[row]], "width": np.full(len(row), width, np.int64), "cell": cell,
+                    "home": own[row], "id": ids[at[row]], "copies": copies[at[row]],
+                    "vector": pa.ListArray.from_arrays(np.arange(len(row) + 1, dtype=np.int32) * width, units[row].ravel())})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, len(KEYS)):
             cell, first, second = (group.column(name)[0].as_py() for name in ("cell", "block_a", "block_b"))
             ids, home, copies, at = (group.column(name).to_numpy() for name in ("id", "home", "copies", "block"))
-            units = np.array(group.column("vector").to_pylist())
+            units = group.column("vector").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
             near = units @ units.T >= cosine
             near &= (home == cell)[:, None] | (home == cell)[None, :]
             if first != second:
