@@ -11,11 +11,10 @@ Texts are hashed where they are read. Only digests are shuffled.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from itertools import chain
 
-import hashlib
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
