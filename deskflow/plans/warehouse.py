@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deskflow.functions.numeric import wall_clock
-from deskflow.operators import classify, corpus, ingest, knowledge, profiles, scoring, taxonomy
+from deskflow.operators import activity, classify, corpus, ingest, knowledge, profiles, scoring, taxonomy
 from deskflow.operators.tables import insert_if_absent
 from deskflow.plans import exports, reports
 from deskflow.plans.model import DEFAULT_AS_OF
@@ -40,6 +40,8 @@ REPORT_SCHEMA = T.StructType([T.StructField("report", T.StringType(), True),
                               T.StructField("item", T.StringType(), True),
                               T.StructField("value", T.LongType(), True)])
 TABLE_SCHEMAS[REPORT_TABLE] = REPORT_SCHEMA
+SUMMARY_TABLE = "daily_summaries"
+TABLE_SCHEMAS[SUMMARY_TABLE] = activity.SUMMARY_SCHEMA
 # Tables whose rows refer to each table by key.
 REFERENCES = {
     "categories": ["category_prompt_map", "articles", "classifications", "agent_category_scores"],
@@ -254,3 +256,24 @@ def ingest_uncategorized_backlog(spark: SparkSession, base_dir: str, root: str |
     tickets = store.append("inquiries", inserted)
     store.write(REPORT_TABLE, reports.backlog(classify.unclassified(tickets, store.current("classifications"))))
     return inserted.withColumn("category_hint", F.lit(ingest.BACKLOG_HINT))
+
+
+def summarise_days(spark: SparkSession, captures: DataFrame, root: str | None = None) -> DataFrame:
+    """Merge ``captures`` into the stored summary of each day; returns all summaries.
+
+    Only these captures and the stored summaries are read. Captures that were
+    merged before change nothing, so a job that was stopped can simply run again.
+    """
+    store = WarehouseStore(spark, root or run_folder(spark, "warehouse"))
+    return store.write(SUMMARY_TABLE, activity.merge_summaries(
+        store.current(SUMMARY_TABLE), activity.daily_summaries(captures)))
+
+
+def active_clients(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Estimated number of different clients per day, week and month up to each day."""
+    return activity.active_clients(summarise_days(spark, InputTables(spark, base_dir).snapshots, root))
+
+
+def monthly_capture_inflation(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Estimated captures per ticket and month, from the stored daily summaries."""
+    return activity.inflation_by(summarise_days(spark, InputTables(spark, base_dir).snapshots, root))
