@@ -7,6 +7,7 @@ import tracemalloc
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from deskflow.functions.diff import diff_tokens, tokens
 from deskflow.operators import knowledge
@@ -210,3 +211,42 @@ def test_stream_article_state_equals_batch(spark, small):
     want = (jobs.article_state(spark, small).join(jobs.review_state(spark, small), "category_id")
             .select(*got.columns))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stream_replays_only_the_articles_of_a_batch(spark, small):
+    """Late, repeated and restarted deliveries end in the state of the whole log."""
+    from deskflow.plans.warehouse import WarehouseStore
+    from deskflow.session import run_folder
+    from deskflow.streaming import jobs as streams
+
+    feed, state = run_folder(spark, "events-feed"), run_folder(spark, "events-state")
+    events = jobs.InputTables(spark, small).kb_events
+    busiest = events.groupBy("category_id").count().orderBy(F.desc("count"), "category_id").first().category_id
+    of_busiest = F.col("category_id") == busiest
+
+    def deliver(rows):
+        rows.coalesce(1).write.mode("append").parquet(feed)
+
+    def consume():
+        return streams.article_state_stream(spark, feed, small, state)
+
+    deliver(events.filter(F.col("seq") % 3 == 2))
+    deliver(events.filter((F.col("seq") % 3 == 1) & ~of_busiest))
+    first = consume()
+
+    # A text made up for this test shows whether an article is replayed.
+    store = WarehouseStore(spark, state)
+    store.write(streams.STATE_TABLE, first.withColumn("published_text", F.lit("not replayed")))
+    deliver(events.filter((F.col("seq") % 3 == 1) & of_busiest))
+    texts = {row.category_id: row.published_text for row in consume().collect()}
+    assert {article for article, text in texts.items() if text != "not replayed"} == {busiest}
+
+    # The rest comes late, with every earlier event again.
+    store.write(streams.STATE_TABLE, first)
+    deliver(events)
+    got = consume()
+    want = (jobs.article_state(spark, small).join(jobs.review_state(spark, small), "category_id")
+            .select(*got.columns))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    log = streams.AppendTable(spark, f"{state}/{streams.EVENT_LOG}", events.schema).read()
+    assert log.count() == events.select("seq").distinct().count()
