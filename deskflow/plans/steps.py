@@ -19,7 +19,7 @@ from deskflow.functions.numeric import wall_clock
 from deskflow.operators import classify, corpus, ingest, knowledge, profiles, scoring, taxonomy
 from deskflow.operators.tables import insert_if_absent
 from deskflow.plans import exports, reports
-from deskflow.plans.model import DEFAULT_AS_OF
+from deskflow.plans.model import DEFAULT_AS_OF, DeskModel
 from deskflow.plans.warehouse import REPORT_TABLE, WarehouseStore, run_warehouse, stage_feed
 from deskflow.schemas import WAREHOUSE_KEYS
 from deskflow.session import run_folder
@@ -31,7 +31,7 @@ class WarehouseSteps:
     """Every step as a method that writes its table and returns its report."""
 
     def __init__(self, spark: SparkSession, base_dir: str, root: str, as_of: datetime = DEFAULT_AS_OF):
-        self.inputs = InputTables(spark, base_dir)
+        self.base_dir, self.inputs = base_dir, InputTables(spark, base_dir)
         self.store = WarehouseStore(spark, root)
         self.as_of = as_of
 
@@ -104,6 +104,16 @@ class WarehouseSteps:
         return reports.clients(self.store.write("client_profile", profiles.client_profile(
             self.store.current("inquiries"), top)))
 
+    def fill_new_warehouse(self) -> None:
+        """Store categories, tickets and labels, promoted ones included, from one pass
+        over the captures. This is what the ticket steps and the promotion leave in an
+        empty warehouse, where nothing stored has to be kept."""
+        model = DeskModel(self.store.spark, self.base_dir, self.as_of)
+        model.tickets = written(model.tickets, "ticket-summary")
+        for table, rows in {"categories": model.categories, "inquiries": model.inquiries,
+                            "classifications": model.classifications}.items():
+            self.store.write(table, rows)
+
     def run(self, step: str) -> DataFrame:
         """Run one step, store its report, and return one row on its table:
         (step, table_name, inserted, changed, total)."""
@@ -212,10 +222,9 @@ def promote_backlog_categories(spark: SparkSession, base_dir: str, root: str | N
 
 def score_agents(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Replace the score table from the stored labels; returns it."""
-    return _run_alone(spark, base_dir, root, "score_agents", [*TICKET_STEPS, "promote_backlog_categories"])
+    return _run_alone(spark, base_dir, root, "score_agents", ["fill_new_warehouse"])
 
 
 def build_client_profiles(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Replace the client profiles from the stored tickets and labels; returns them."""
-    return _run_alone(spark, base_dir, root, "build_client_profiles",
-                      ["seed_taxonomy", *TICKET_STEPS, "promote_backlog_categories"])
+    return _run_alone(spark, base_dir, root, "build_client_profiles", ["fill_new_warehouse"])
