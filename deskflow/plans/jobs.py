@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from deskflow.functions.numeric import band, wall_clock
 from deskflow.functions.text import jaccard_pct, word_set
-from deskflow.operators import (classify, corpus, ingest, knowledge, profiles, quality,
+from deskflow.operators import (classify, corpus, ingest, knowledge, monitoring, profiles, quality,
                                 references, scoring, taxonomy, versions)
 from deskflow.plans.model import DEFAULT_AS_OF, DeskModel
 from deskflow.sources.runs import written
@@ -336,6 +336,29 @@ def suggest_reference_answers(spark, base_dir, min_match: int = references.MIN_M
     return references.suggest_answers(m.classified, m.clean_dialogs, min_match)
 
 
+# ---- monitoring ----------------------------------------------------------------
+
+def repeat_contacts(spark, base_dir):
+    """How many tickets settled the matter, per agent and category."""
+    return monitoring.repeat_contacts(model(spark, base_dir).classified)
+
+
+def daily_volume_alerts(spark, base_dir):
+    """Days on which a category had unusually many tickets."""
+    return monitoring.daily_volume_alerts(model(spark, base_dir).classified)
+
+
+def confused_categories(spark, base_dir):
+    """Categories that source labels mix up for the same ticket."""
+    m = model(spark, base_dir)
+    return monitoring.confused_categories(m.captures, m.allowed)
+
+
+def compare_agents_with_peers(spark, base_dir):
+    """Each agent's score against other agents' on the same mix of categories."""
+    return monitoring.compare_with_peers(model(spark, base_dir).gated)
+
+
 # ---- corpus -------------------------------------------------------------------
 
 def read_source_dialogs(spark, base_dir):

@@ -698,3 +698,45 @@ SELECT v.category_id, v.version_seq, v.effective_from,
        CAST((2 * sum(CAST(pct * 10 AS BIGINT)) + count(pct)) // (2 * count(pct)) AS DECIMAL(20,0)) * 0.1 AS accuracy,
        count(*) FILTER (WHERE kind = 'draft') AS drafts, count(*) FILTER (WHERE diverges) AS diverging_drafts
 FROM versions v LEFT JOIN dated d USING (category_id, version_seq) GROUP BY ALL""")
+REPEAT_CONTACTS = _with("""
+judged AS (SELECT c.*, EXISTS (
+             SELECT 1 FROM classified d
+             WHERE d.client_name = c.client_name AND d.category_id = c.category_id
+               AND d.opened_at > c.opened_at AND d.opened_at <= c.opened_at + INTERVAL 7 DAY) AS came_back
+           FROM classified c
+           WHERE c.agent_id IS NOT NULL AND c.opened_at <= (SELECT max(opened_at) FROM classified) - INTERVAL 7 DAY),
+counted AS (SELECT agent_id, category_id, count(*) AS tickets, count(*) FILTER (WHERE came_back) AS repeated
+            FROM judged GROUP BY ALL)
+SELECT *, CASE WHEN tickets >= 15
+          THEN CAST(((2000 * (tickets - repeated) + tickets) // (2 * tickets)) / 10.0 AS DECIMAL(4,1)) END AS resolved_pct
+FROM counted""")
+DAILY_VOLUME_ALERTS = _with("""
+span AS (SELECT min(CAST(opened_at AS DATE)) AS first, max(CAST(opened_at AS DATE)) AS last FROM classified),
+days AS (SELECT CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+daily AS (SELECT c.category_id, d.day, count(t.inquiry_id) AS tickets
+          FROM (SELECT DISTINCT category_id FROM classified) c CROSS JOIN days d
+          LEFT JOIN classified t ON t.category_id = c.category_id AND CAST(t.opened_at AS DATE) = d.day GROUP BY ALL),
+sums AS (SELECT *, sum(tickets) OVER w AS s, sum(tickets * tickets) OVER w AS q FROM daily
+         WINDOW w AS (PARTITION BY category_id ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT category_id, day, tickets, s / 28.0::DOUBLE AS usual,
+       tickets >= 15 AND 28 * tickets > s AND (28 * tickets - s) * (28 * tickets - s) > 9 * (28 * q - s * s) AS is_spike
+FROM sums WHERE day >= (SELECT first FROM span) + INTERVAL 28 DAY""")
+CONFUSED_CATEGORIES = _with("""
+carried AS (SELECT DISTINCT inquiry_id, category_hint AS label FROM snap
+            WHERE category_hint IN (SELECT category_id FROM seeded)),
+both_labels AS (SELECT a.inquiry_id, a.label AS category_a, b.label AS category_b
+                FROM carried a JOIN carried b ON a.inquiry_id = b.inquiry_id AND a.label < b.label)
+SELECT category_a, category_b, count(*) AS tickets,
+       (SELECT count(DISTINCT inquiry_id) FROM carried WHERE label IN (category_a, category_b)) AS either,
+       count(*) FILTER (WHERE h.category_id = category_a) AS labelled_a,
+       count(*) FILTER (WHERE h.category_id = category_b) AS labelled_b
+FROM both_labels JOIN hints h USING (inquiry_id) GROUP BY category_a, category_b""")
+COMPARE_AGENTS_WITH_PEERS = _with("""
+scored AS (SELECT agent_id, category_id, n, accuracy_pct AS score FROM cells
+           WHERE n >= 15 AND NOT autofail AND accuracy_pct IS NOT NULL),
+beside AS (SELECT a.agent_id, a.category_id, a.n, a.score, sum(b.score * b.n) AS points, sum(b.n) AS peers_n
+           FROM scored a JOIN scored b ON a.category_id = b.category_id AND a.agent_id <> b.agent_id GROUP BY ALL)
+SELECT agent_id, count(*) AS categories, sum(n) AS scored_n, sum(score * n)::DOUBLE / sum(n) AS score,
+       sum(n * (points::DOUBLE / peers_n)) / sum(n) AS peer_score,
+       count(*) FILTER (WHERE score * peers_n < points) AS below_peers
+FROM beside GROUP BY agent_id""")
