@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskflow.llm.columns import unused_names
 from deskflow.sources.runs import written
 from deskflow.session import run_folder
 
@@ -76,8 +77,8 @@ def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     def key(column: str):
         return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
+    names = unused_names(docs, "id", "digest")
     stay = deduplicate(docs, DigestIndex.temporary(docs.sparkSession), id_col, text_col).where("kept")
-    stay = stay.select(key(id_col).alias("__id"), F.col("digest").alias("__digest")).distinct()
-    named = docs.withColumns({"__id": key(id_col), "__digest": text_digest(text_col)})
-    kept = named.join(stay, ["__id", "__digest"], "left_semi")
-    return kept.dropDuplicates(["__id", "__digest"]).select(docs.columns)
+    stay = stay.select(key(id_col).alias(names[0]), F.col("digest").alias(names[1])).distinct()
+    named = docs.withColumns(dict(zip(names, [key(id_col), text_digest(text_col)])))
+    return named.join(stay, names, "left_semi").dropDuplicates(names).select(docs.columns)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskflow.llm.columns import unused_names
 from deskflow.sources.runs import append_run, read_runs
 
 
@@ -142,9 +143,8 @@ def redact_secrets(docs: DataFrame, ledger: str, text_col: str = "text",
                    rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` with the secrets in ``text_col`` replaced; other texts, null ones
     included, and all other columns stay as they are."""
-    found = scan_contents(docs, ledger, text_col, rules).withColumnsRenamed(
-        {"blob": "__blob", "findings": "__findings"})
-    clean = F.when(F.col("__findings").isNull(), F.col(text_col)).otherwise(
-        redact(F.col(text_col), F.col("__findings")))
-    return (docs.withColumn("__blob", blob_id(text_col)).join(found, "__blob", "left")
+    blob, findings = unused_names(docs, "blob", "findings")
+    found = scan_contents(docs, ledger, text_col, rules).withColumnsRenamed({"blob": blob, "findings": findings})
+    clean = F.when(F.col(findings).isNull(), F.col(text_col)).otherwise(redact(F.col(text_col), F.col(findings)))
+    return (docs.withColumn(blob, blob_id(text_col)).join(found, blob, "left")
             .withColumn(text_col, clean).select(docs.columns))

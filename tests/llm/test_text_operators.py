@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from deskflow.llm import (bpe, chat_format, exact_dedup, html_text, packing, secret_scan, token_counts,
-                          toxicity)
+from deskflow.llm import (bpe, chat_format, embedding_dedup, exact_dedup, html_text, packing, secret_scan,
+                          shingle_join, token_counts, toxicity)
 from deskflow.llm.words import BYTE_LEVEL
 from deskflow.llm.workers import tokenizer_file
 from deskflow.session import run_folder
@@ -212,3 +212,26 @@ def test_empty_tables_give_no_rows(spark):
     assert bpe.decode(bpe.encode(none)).count() == token_counts.count_tokens(none).count() == 0
     assert packing.pack(none).count() == exact_dedup.keep_one(none).count() == 0
     assert secret_scan.scan(none, run_folder(spark, "ledger-test")).count() == 0
+    assert secret_scan.redact_secrets(none, run_folder(spark, "ledger-test")).count() == 0
+    assert toxicity.score(none, toxicity.train(none, none.select("doc_id", F.lit(1).alias("toxic")))).count() == 0
+    assert html_text.extract(none, "doc_id", "text").count() == 0
+    log = spark.createDataFrame(
+        [], "conv_id bigint, seq bigint, message_id bigint, kind string, role string, text string")
+    assert chat_format.read_back(chat_format.format_conversations(log)).count() == 0
+    assert shingle_join.keep_representatives(none).count() == 0
+    vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")
+    assert embedding_dedup.link_vectors(vectors).count() == 0
+
+
+def test_columns_named_like_helper_columns_come_back_unchanged(spark):
+    # The password is made up for the test.
+    rows = [(i, text, "a", "b", "c", "d", "e") for i, text in enumerate(["password=made-up-123", "same", "same", None])]
+    docs = spark.createDataFrame(
+        rows, "doc_id bigint, text string, __id string, __DIGEST string, __blob string, ___findings string, digest string")
+    kept = exact_dedup.keep_one(docs)
+    assert kept.columns == docs.columns
+    assert {tuple(row) for row in kept.collect()} == {rows[0], rows[2], rows[3]}
+    clean = secret_scan.redact_secrets(docs, run_folder(spark, "ledger-test"))
+    assert clean.columns == docs.columns
+    assert {tuple(row)[2:] for row in clean.collect()} == {rows[0][2:]}
+    assert "made-up" not in clean.filter("doc_id = 0").first().text
