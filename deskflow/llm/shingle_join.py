@@ -1,11 +1,10 @@
 """Groups of documents whose word shingles overlap, by an exact Jaccard join.
 
 Similar sets differ in few shingles. For each band of set sizes, a hash deals all
-shingles into more segments than there can be differences, so similar sets agree
-in a whole segment. Where that would be unselective, half as many segments are
-used, each indexed without one part at a time, or without one shingle at a time:
-similar sets then agree in a segment but for one difference. The cheapest of
-these ways is chosen per band from the number of documents in it.
+shingles into segments, so many that nearly every set fills more of them than there
+can be differences. Similar sets then agree in a whole segment that is not empty. The
+few sets that fill too few segments are also indexed by each shingle. No entry stands
+for an empty segment, so sets without a common shingle never meet, however many there are.
 
 Documents that share a segment are compared by shingle counts per bucket, which
 can only rule out pairs that differ too much. What remains is verified on the
@@ -30,9 +29,7 @@ from deskflow.llm.workers import id_and_text, map_batches, slices
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 HALF = np.uint64(32)
-PARTS = (3, 4, 6)          # parts of a segment that may be left out one at a time
-PAIR_COST = 0.1            # cost of comparing a pair that agrees by chance, in index entries
-BAND = 1.5                 # ratio of a size band's bounds
+BAND = 1.3                 # ratio of a size band's bounds
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -86,12 +83,12 @@ def shingle_sets(texts: list[str], words: int) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class Scheme:
-    """How sets of one size band are indexed. ``parts`` is 1 for whole segments
-    and 0 for segments without one shingle at a time."""
+    """How sets of one size band are indexed: the number of segments, and in how
+    many shingles a set of the band and a larger similar one can be ``apart``."""
 
     band: int
     segments: int
-    parts: int
+    apart: int
 
 
 def most_apart(size: int, percent: int) -> int:
@@ -106,42 +103,40 @@ def band_of(size, percent: int):
 
 
 def allocate(band: int, documents: int, percent: int) -> Scheme:
-    """The cheapest way to index a band with so many documents."""
+    """The fewest segments of which nearly all sets of a band fill more than ``apart``.
+
+    The share of sets that don't falls with the root of ``documents``, so pairs of
+    such sets grow no faster than the documents.
+    """
     least = -(-percent // (100 - percent))
-    size = int(np.ceil(least * BAND ** band))
-    apart = most_apart(size, percent)
-    half = apart // 2 + 1
-    ways = [(apart + 1, 1, apart + 1, size / (apart + 1)), (half, 0, half + size, size / half - 1)]
-    ways += [(half, parts, half * parts, size / half * (1 - 1 / parts)) for parts in PARTS]
-    segments, parts, _, _ = min(ways, key=lambda way: way[2] + PAIR_COST * documents * way[0]
-                                * np.exp(-2 * way[3] / np.sqrt(BAND)))
-    return Scheme(band, segments, parts)
+    smallest, largest = np.ceil(least * BAND ** (band - 1)), np.ceil(least * BAND ** band)
+    apart = most_apart(int(largest), percent)
+    segments = np.unique(np.geomspace(apart + 1, smallest * smallest + apart + 1, 500).astype(int))
+    empty = np.exp(-smallest / segments)
+    filled = segments * (1 - empty)
+    spread = np.sqrt(segments * np.maximum(0, empty - (1 + smallest / segments) * empty ** 2))
+    margin = spread * np.sqrt(np.log(documents + 1))
+    enough = np.append(np.flatnonzero(filled - margin > apart), len(segments) - 1)
+    return Scheme(band, int(segments[enough[0]]), apart)
 
 
 def signatures(shingles: np.ndarray, owner: np.ndarray, sets: int, scheme: Scheme) -> tuple[np.ndarray, np.ndarray]:
     """Index entries of many sets under one scheme: (signature, set number).
 
-    A segment's signature is the sum of its shingles' hashes, so leaving out a
-    part or a shingle is a subtraction.
+    A filled segment's signature is the sum of its shingles' hashes. If either of two
+    similar sets fills more segments than they have differences, one of these is the
+    same in both; if neither does, both are indexed by their shingles, too.
     """
     segment = ((shingles >> HALF) * np.uint64(scheme.segments) >> HALF).astype(np.int64)
     value = mixed(shingles + np.uint64(scheme.band))
     place = owner * scheme.segments + segment
     total = np.zeros(sets * scheme.segments, np.uint64)
     np.add.at(total, place, value)
-    names = np.tile(mixed(np.arange(scheme.segments, dtype=np.uint64) + np.uint64(scheme.band << 32)), sets)
-    of = np.repeat(np.arange(sets), scheme.segments)
-    if scheme.parts == 1:
-        return mixed(total + names), of
-    if scheme.parts == 0:
-        return (np.concatenate([mixed(total + names), mixed(total[place] - value + names[place])]),
-                np.concatenate([of, owner]))
-    part = (value % np.uint64(scheme.parts)).astype(np.int64)
-    without = np.zeros(len(total) * scheme.parts, np.uint64)
-    np.add.at(without, place * scheme.parts + part, value)
-    labels = np.tile(np.arange(scheme.parts, dtype=np.uint64), len(total))
-    rest = np.repeat(total, scheme.parts) - without
-    return mixed(rest + np.repeat(names, scheme.parts) + labels), np.repeat(of, scheme.parts)
+    filled = np.flatnonzero(np.bincount(place, minlength=len(total)))
+    of = filled // scheme.segments
+    names = mixed((filled % scheme.segments).astype(np.uint64) + np.uint64(scheme.band << 32))
+    alone = np.flatnonzero((np.bincount(of, minlength=sets) <= scheme.apart)[owner])
+    return np.concatenate([mixed(total[filled] + names), mixed(value[alone])]), np.concatenate([of, owner[alone]])
 
 
 def index_entries(sets: list[np.ndarray], schemes: dict[int, Scheme], percent: int) -> tuple[np.ndarray, np.ndarray]:

@@ -68,6 +68,15 @@ def test_every_index_scheme_finds_similar_sets(documents):
         assert {*keys[of == 0].tolist()} & {*keys[of == 1].tolist()}
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sets_without_common_shingles_share_no_index_entry(percent):
+    rng = np.random.default_rng(6)
+    sets = [np.unique(rng.integers(0, 2**63, rng.integers(5, 120), dtype=np.uint64)) for _ in range(3_000)]
+    schemes = {band: shingle_join.allocate(band, 1_000, percent) for band in range(1, 20)}
+    keys, of = shingle_join.index_entries(sets, schemes, percent)
+    assert len(np.unique(keys)) == len(np.unique(np.stack([keys.astype(np.int64), of], 1), axis=0))
+
+
 def test_vectors_link_as_all_pairs_do(spark):
     rng = np.random.default_rng(11)
     centres = rng.normal(size=(12, 8))
