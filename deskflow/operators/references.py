@@ -3,8 +3,9 @@
 Texts count as sets of words. Two sets can only be similar if they share one of
 their rarest words: a set of ten words that must share eight with its partner
 shares one of any three. So only the rarest few words of each set are indexed,
-per category, and common words never bring rows together. Equal sets are looked
-up once, however many tickets have them.
+per category, and common words never bring rows together. Sets that differ only in
+words of no dialog, such as order numbers, are looked up once, however many tickets
+have them.
 """
 
 from __future__ import annotations
@@ -19,34 +20,45 @@ MIN_MATCH = 80
 
 
 def with_set(rows: DataFrame, category: str, text: str) -> DataFrame:
-    """Add the text's ``words`` and ``set_id``, which names the category and its
-    set of words. Rows without words are left out."""
+    """Add the text's ``words``, their number ``size``, and ``set_id``, which names the
+    category and its set of words. Rows without words are left out."""
     words = F.array_sort(word_set(F.col(text)))
     name = F.sha2(F.concat_ws("\n", F.col(category), F.array_join("words", " ")), 256)
-    return rows.withColumn("words", words).filter(F.size("words") > 0).withColumn("set_id", F.unhex(name))
+    return (rows.withColumn("words", words).withColumn("size", F.size("words")).filter("size > 0")
+            .withColumn("set_id", F.unhex(name)))
+
+
+def known_words(sets: DataFrame, frequency: DataFrame) -> DataFrame:
+    """``sets`` with only the words that known sets of the category hold, and the
+    ``size`` they had. ``question_id`` names what is left, as all that decides a match."""
+    each = sets.select("category_id", "set_id", F.size("words").alias("size"), F.explode("words").alias("word"))
+    left = (each.join(frequency, ["category_id", "word"], "left_semi").groupBy("category_id", "set_id", "size")
+            .agg(F.array_sort(F.collect_list("word")).alias("words")))
+    name = F.concat_ws("\n", "category_id", F.col("size").cast("string"), F.array_join("words", " "))
+    return left.withColumn("question_id", F.unhex(F.sha2(name, 256)))
 
 
 def rarest_words(sets: DataFrame, frequency: DataFrame, min_match: int) -> DataFrame:
-    """The words of which similar sets share one: (category_id, word, set_id, size).
+    """The words of which similar sets share one: ``sets`` with a row per such ``word``.
 
     Words are ranked by how many known sets of the category hold them. A partner
     shares at least ``min_match`` per cent of a set's words, so it lacks too few to
-    lack all of these. Words that no known set holds take their places in the
-    ranking, but need no index entry.
+    lack all of these. Words that no known set holds come first in the ranking, but
+    are left out of ``words`` and need no index entry.
     """
-    size = F.size("words")
-    each = sets.select("category_id", "set_id", size.alias("size"), F.explode("words").alias("word"))
-    rank = F.row_number().over(Window.partitionBy("set_id").orderBy(F.coalesce("sets", F.lit(0)), "word"))
+    each = sets.select("category_id", "set_id", "size", (F.col("size") - F.size("words")).alias("unknown"),
+                       F.explode("words").alias("word"))
+    rank = F.row_number().over(Window.partitionBy("set_id").orderBy("sets", "word"))
     least_shared = F.expr(f"(size * {min_match} + 99) div 100")
-    return (each.join(frequency, ["category_id", "word"], "left").withColumn("rank", rank)
-            .filter((F.col("rank") <= F.col("size") - least_shared + 1) & F.col("sets").isNotNull())
-            .select("category_id", "word", "set_id", "size"))
+    chosen = (each.join(frequency, ["category_id", "word"]).withColumn("rank", rank + F.col("unknown"))
+              .filter(F.col("rank") <= F.col("size") - least_shared + 1).select("set_id", "word"))
+    return sets.join(chosen, "set_id")
 
 
-def match_pct(a: Column, b: Column) -> Column:
-    """100 times the words in both sets over the words in either."""
-    shared = F.size(F.array_intersect(a, b))
-    return F.lit(100.0) * shared / (F.size(a) + F.size(b) - shared)
+def match_pct(a: str, b: str) -> Column:
+    """100 times the words in both sets over the words in either, for rows ``a`` and ``b``."""
+    shared = F.size(F.array_intersect(f"{a}.words", f"{b}.words"))
+    return F.lit(100.0) * shared / (F.col(f"{a}.size") + F.col(f"{b}.size") - shared)
 
 
 def best_matches(asked: DataFrame, known: DataFrame, min_match: int = MIN_MATCH) -> DataFrame:
@@ -58,17 +70,19 @@ def best_matches(asked: DataFrame, known: DataFrame, min_match: int = MIN_MATCH)
     """
     frequency = (known.select("category_id", F.explode("words").alias("word"))
                  .groupBy("category_id", "word").agg(F.count(F.lit(1)).alias("sets")))
-    left = rarest_words(asked, frequency, min_match).alias("a")
-    right = rarest_words(known, frequency, min_match).alias("k")
+    reduced = written(known_words(asked, frequency), "known-words")
+    questions = reduced.groupBy("category_id", F.col("question_id").alias("set_id"), "size").agg(
+        F.first("words").alias("words"))
+    left = rarest_words(questions, frequency, min_match).alias("a")
+    right = rarest_words(known.withColumn("size", F.size("words")), frequency, min_match).alias("k")
     near = F.expr(f"a.size * {min_match} <= k.size * 100 AND k.size * {min_match} <= a.size * 100")
-    pairs = left.join(right, F.expr("a.category_id = k.category_id AND a.word = k.word") & near).select(
-        F.col("a.set_id").alias("set_id"), F.col("k.set_id").alias("known_id")).distinct()
-    candidates = known.select(F.col("set_id").alias("known_id"), F.col("words").alias("known_words"), "row_seq")
-    scored = (pairs.join(candidates, "known_id").join(asked.select("set_id", "words"), "set_id")
-              .select("set_id", match_pct(F.col("words"), F.col("known_words")).alias("match_pct"), "row_seq")
-              .filter(F.col("match_pct") >= min_match))
+    # Pairs are many, so each is judged where it is found: only the first row per match goes on.
+    scored = (left.join(right, F.expr("a.category_id = k.category_id AND a.word = k.word") & near)
+              .select(F.col("a.set_id").alias("question_id"), match_pct("a", "k").alias("match_pct"), "row_seq")
+              .filter(F.col("match_pct") >= min_match)
+              .groupBy("question_id", "match_pct").agg(F.min("row_seq").alias("row_seq")))
     best = F.max(F.struct("match_pct", (-F.col("row_seq")).alias("order"))).alias("best")
-    return scored.groupBy("set_id").agg(best).select(
+    return reduced.select("set_id", "question_id").join(scored.groupBy("question_id").agg(best), "question_id").select(
         "set_id", (-F.col("best.order")).alias("row_seq"), "best.match_pct")
 
 

@@ -69,6 +69,17 @@ def test_common_words_are_not_indexed(spark):
     assert not {"please", "my", "order", "with"} & {r.word for r in indexed.collect()} - {"and"}
 
 
+def test_texts_that_differ_in_unknown_words_are_one_question(spark):
+    def sets(texts):
+        rows = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("category_id", F.lit("a"))
+        return references.with_set(rows, "category_id", "text")
+
+    frequency = sets(["where is my order"]).select("category_id", F.explode("words").alias("word"), F.lit(1).alias("sets"))
+    asked = sets([f"Where is my order {i}" for i in range(50)] + ["where is my order", "where is my parcel now"])
+    questions = references.known_words(asked, frequency).groupBy("question_id").count().collect()
+    assert sorted(row["count"] for row in questions) == [1, 1, 50]
+
+
 START = datetime(2026, 5, 1)
 
 
