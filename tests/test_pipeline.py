@@ -100,6 +100,16 @@ def test_staging_stream_restarts_and_redeliveries(spark, scratch_root, small):
     assert same(staged, want)
 
 
+def test_backlog_of_small_files_is_one_batch(spark, small, scratch_root):
+    scratch = tempfile.mkdtemp(prefix="backlog-", dir=scratch_root)
+    snaps = jobs.InputTables(spark, small).snapshots.limit(100)
+    snaps.repartition(5).write.parquet(os.path.join(scratch, "in"))
+    staged = streams.stage_captures(spark, os.path.join(scratch, "in"), os.path.join(scratch, "state"), files_per_batch=None)
+    assert staged.count() == snaps.select("snapshot_id").distinct().count()
+    commits = os.listdir(os.path.join(scratch, "state", "_checkpoints", "staging", "commits"))
+    assert [name for name in commits if name.isdigit()] == ["0"]
+
+
 def test_approx_inflation_within_bound(spark, medium):
     got = jobs.approx_snapshot_inflation(spark, medium)
     exact = (jobs.InputTables(spark, medium).snapshots
