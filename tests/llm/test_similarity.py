@@ -103,3 +103,12 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (200, 200)]
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
     assert {r.id: r.component for r in found} == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
+
+
+def test_space_is_divided_only_where_that_saves_comparisons():
+    rng = np.random.default_rng(7)
+    spread = embedding_dedup.unit(rng.normal(size=(500, 64)))
+    centres = np.eye(64)[np.arange(500) % 8]
+    clustered = embedding_dedup.unit(centres + rng.normal(size=(500, 64)) * 0.01)
+    assert len(embedding_dedup.useful_pivots(spread, 16, 0.37)) == 1
+    assert len(embedding_dedup.useful_pivots(clustered, 16, 0.37)) == 16
