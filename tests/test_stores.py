@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from deskflow.operators.quality import conform_tables
+from deskflow.operators.tables import insert_if_absent
 from deskflow.plans import warehouse
 from deskflow.schemas import INPUT_SCHEMAS, WAREHOUSE_SCHEMAS
 from deskflow.session import run_folder
@@ -29,6 +30,15 @@ def test_staging_appends_and_keeps_quarantined_rows(spark):
     assert [row.snapshot_id for row in added.collect()] == [3]
 
 
+def test_new_rows_of_an_empty_table_are_not_shuffled(spark):
+    stored = warehouse.WarehouseStore(spark, run_folder(spark, "store-test")).current("inquiries")
+    assert stored.schema == WAREHOUSE_SCHEMAS["inquiries"] and stored.count() == 0
+    tickets = spark.range(10).select(F.col("id").cast("string").alias("inquiry_id"))
+    new = insert_if_absent(stored, tickets, ["inquiry_id"])
+    assert new.count() == 10
+    assert "Exchange" not in new._jdf.queryExecution().executedPlan().toString()
+
+
 def test_csv_keeps_empty_null_and_quotes_apart(spark):
     rows = [(1, ""), (2, None), (3, '""'), (4, "a\n\"b\"")]
     frame = spark.createDataFrame(rows, "id bigint, text string").orderBy("id")
