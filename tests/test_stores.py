@@ -39,6 +39,33 @@ def test_new_rows_of_an_empty_table_are_not_shuffled(spark):
     assert "Exchange" not in new._jdf.queryExecution().executedPlan().toString()
 
 
+def test_ticket_tables_are_joined_by_ticket_without_a_shuffle(spark):
+    # The folder name is made up to need quoting.
+    store = warehouse.WarehouseStore(spark, run_folder(spark, "store's test"))
+    at = F.lit(dt.datetime(2026, 3, 1))
+    tickets = spark.range(60).select(F.concat(F.lit("INQ-"), "id").alias("inquiry_id"), F.lit("c").alias("client_name"),
+                                     F.lit("t").alias("topic_text"), F.lit(None).alias("agent_id"), at.alias("opened_at"))
+    labels = tickets.select("inquiry_id", F.lit("late_parcel").alias("category_id"), at.alias("classified_at"))
+    late = F.col("inquiry_id") >= "INQ-3"
+    for part in (late, ~late):
+        store.append("inquiries", tickets.filter(part))
+        store.append("classifications", labels.filter(part))
+    stored = store.current("inquiries")
+    assert stored.exceptAll(tickets).isEmpty() and stored.count() == 60
+    joined = stored.hint("merge").join(store.current("classifications"), "inquiry_id")
+    assert joined.count() == 60
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_warehouse_without_buckets_stays_usable(spark):
+    root = run_folder(spark, "store-test")
+    labels = spark.createDataFrame([("INQ-1", "late_parcel", dt.datetime(2026, 3, 1))], WAREHOUSE_SCHEMAS["classifications"])
+    labels.write.parquet(f"{root}/classifications/a00000001")
+    store = warehouse.WarehouseStore(spark, root)
+    store.append("classifications", labels.withColumn("inquiry_id", F.lit("INQ-2")))
+    assert sorted(row.inquiry_id for row in store.current("classifications").collect()) == ["INQ-1", "INQ-2"]
+
+
 def test_csv_keeps_empty_null_and_quotes_apart(spark):
     rows = [(1, ""), (2, None), (3, '""'), (4, "a\n\"b\"")]
     frame = spark.createDataFrame(rows, "id bigint, text string").orderBy("id")
