@@ -66,6 +66,16 @@ def test_a_warehouse_without_buckets_stays_usable(spark):
     assert sorted(row.inquiry_id for row in store.current("classifications").collect()) == ["INQ-1", "INQ-2"]
 
 
+def test_part_files_kept_beside_an_export_are_compressed(spark):
+    frame = spark.range(5000).select("id", F.lit("the same words again").alias("text")).orderBy("id")
+    folder = run_folder(spark, "csv-test")
+    path = write_single_csv(frame, f"{folder}/texts.csv")
+    files = spark.read.format("binaryFile")
+    whole, parts = (files.load(place).agg(F.sum("length")).first()[0] for place in (path, f"{folder}/_parts/texts.csv"))
+    assert parts < whole / 3
+    assert read_csv(spark, path, frame.schema).collect() == frame.collect()
+
+
 def test_csv_keeps_empty_null_and_quotes_apart(spark):
     rows = [(1, ""), (2, None), (3, '""'), (4, "a\n\"b\"")]
     frame = spark.createDataFrame(rows, "id bigint, text string").orderBy("id")
